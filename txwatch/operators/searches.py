@@ -19,7 +19,11 @@ from txwatch.functions.ranking import global_rank, top_k
 from txwatch.operators.profiles import first_names, risk_profiles, windowed_risk_profiles
 from txwatch.policy import Policy
 
-BY_COMPOSITE = [F.col("composite_risk_score").desc(), F.col("customer_id").asc()]
+
+
+def by_composite() -> list[Column]:
+    return [F.col("composite_risk_score").desc(), F.col("customer_id").asc()]
+
 SUBJECT_COLUMNS = ["customer_id", "customer_name", "composite_risk_score", "risk_level", "rank"]
 
 
@@ -40,7 +44,7 @@ def subject_list(
     matches = profiles.where(predicate)
     used_fallback = False
     if fallback and matches.limit(1).count() == 0:
-        matches = profiles.orderBy(*BY_COMPOSITE).limit(policy.fallback_size)
+        matches = profiles.orderBy(*by_composite()).limit(policy.fallback_size)
         used_fallback = True
     ranked = global_rank(_named(matches, customers), order)
     cols = SUBJECT_COLUMNS + extra
@@ -54,9 +58,9 @@ def flagged_or_top_k(profiles: DataFrame, predicate: Column, policy: Policy) ->
     matches = profiles.where(predicate)
     used_fallback = False
     if matches.limit(1).count() == 0:
-        matches = profiles.orderBy(*BY_COMPOSITE).limit(policy.fallback_size)
+        matches = profiles.orderBy(*by_composite()).limit(policy.fallback_size)
         used_fallback = True
-    return global_rank(matches.select("customer_id", "composite_risk_score"), BY_COMPOSITE).withColumn(
+    return global_rank(matches.select("customer_id", "composite_risk_score"), by_composite()).withColumn(
         "is_fallback", F.lit(used_fallback)
     )
 
@@ -64,14 +68,14 @@ def flagged_or_top_k(profiles: DataFrame, predicate: Column, policy: Policy) ->
 def structuring_search(ledger, customers, policy, days=None, start_date=None, end_date=None):
     _, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     return subject_list(
-        prof, customers, F.col("structuring_count") > 0, BY_COMPOSITE, ["structuring_count"], policy, fallback=True
+        prof, customers, F.col("structuring_count") > 0, by_composite(), ["structuring_count"], policy, fallback=True
     )
 
 
 def velocity_search(ledger, customers, policy, days=None, start_date=None, end_date=None):
     _, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     return subject_list(
-        prof, customers, F.col("rapid_cashout_count") > 0, BY_COMPOSITE, ["rapid_cashout_count"], policy, fallback=True
+        prof, customers, F.col("rapid_cashout_count") > 0, by_composite(), ["rapid_cashout_count"], policy, fallback=True
     )
 
 
@@ -185,12 +189,12 @@ def frequent_transactors(ledger, customers, policy, n: int = 5, profiles=None):
 
 def risk_level_filter(ledger, customers, policy, risk_level: str = "HIGH", profiles=None):
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
-    return subject_list(prof, customers, F.col("risk_level") == F.lit((risk_level or "").upper()), BY_COMPOSITE, [], policy)
+    return subject_list(prof, customers, F.col("risk_level") == F.lit((risk_level or "").upper()), by_composite(), [], policy)
 
 
 def suspicious_subjects(ledger, customers, policy, profiles=None):
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
-    return subject_list(prof, customers, F.col("risk_level").isin("HIGH", "MEDIUM"), BY_COMPOSITE, [], policy)
+    return subject_list(prof, customers, F.col("risk_level").isin("HIGH", "MEDIUM"), by_composite(), [], policy)
 
 
 def score_range_filter(ledger, customers, policy, min_score=None, max_score=None, profiles=None):
@@ -200,7 +204,7 @@ def score_range_filter(ledger, customers, policy, min_score=None, max_score=None
         pred = pred & (F.col("composite_risk_score") >= F.lit(float(min_score)))
     if max_score is not None:
         pred = pred & (F.col("composite_risk_score") <= F.lit(float(max_score)))
-    return subject_list(prof, customers, pred, BY_COMPOSITE, [], policy)
+    return subject_list(prof, customers, pred, by_composite(), [], policy)
 
 
 def daily_monitoring(ledger, customers, policy, days=1):
@@ -212,7 +216,7 @@ def daily_monitoring(ledger, customers, policy, days=1):
     )
     totals = part.agg(F.count(F.lit(1)).alias("slice_rows"), money_sum(F.col("amount")).alias("slice_volume"))
     listed = subject_list(
-        prof, customers, F.col("risk_level").isin("HIGH", "MEDIUM"), BY_COMPOSITE, [], policy, fallback=True
+        prof, customers, F.col("risk_level").isin("HIGH", "MEDIUM"), by_composite(), [], policy, fallback=True
     )
     # Both summaries are single rows.
     return listed.crossJoin(F.broadcast(tiers)).crossJoin(F.broadcast(totals))
@@ -225,9 +229,7 @@ def cash_activity_search(ledger, customers, policy, days=None, start_date=None,
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("cash_count"), money_sum(F.col("amount")).alias("cash_volume"))
     )
-    joined = prof.join(cash, "customer_id", "left").select(
-        "*",
-    ).withColumn("cash_count", F.coalesce(F.col("cash_count"), F.lit(0)).cast("long")).withColumn(
+    joined = prof.join(cash, "customer_id", "left").withColumn("cash_count", F.coalesce(F.col("cash_count"), F.lit(0)).cast("long")).withColumn(
         "cash_volume", F.coalesce(F.col("cash_volume"), F.lit(0.0))
     )
     pred = (F.col("cash_count") > 0) | (F.col("structuring_count") > 0) | (F.col("rapid_cashout_count") > 0)
@@ -240,7 +242,7 @@ def cash_activity_search(ledger, customers, policy, days=None, start_date=None,
 def escalation_queue(ledger, customers, policy, customer_id: str | None = None, profiles=None):
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     if customer_id is None:
-        out = subject_list(prof, customers, F.col("risk_level") == "HIGH", BY_COMPOSITE, ["recommended_action"], policy)
+        out = subject_list(prof, customers, F.col("risk_level") == "HIGH", by_composite(), ["recommended_action"], policy)
         return out.withColumn("decision", F.lit("FILE_SAR"))
     spark = ledger.sparkSession
     req = spark.createDataFrame([(customer_id,)], "customer_id string")
@@ -282,7 +284,7 @@ def risk_population_summary(profiles: DataFrame) -> DataFrame:
 
 def top_risk_subjects(profiles: DataFrame, customers: DataFrame, k: int = 10, lowest: bool = False) -> DataFrame:
     order = (
-        [F.col("composite_risk_score").asc(), F.col("customer_id").asc()] if lowest else BY_COMPOSITE
+        [F.col("composite_risk_score").asc(), F.col("customer_id").asc()] if lowest else by_composite()
     )
     head = top_k(profiles.select("customer_id", "composite_risk_score", "risk_level"), order, k)
     named = head.join(first_names(customers), "customer_id", "left")
