@@ -104,6 +104,12 @@ def _kth_values(values: DataFrame, ranks: list[int]) -> dict[int, float]:
     return result
 
 
+def kth_smallest(df: DataFrame, column: str, k: int) -> float:
+    """The ``k``-th smallest (0-based) non-null value of a double column."""
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    return _kth_values(values, [k])[k]
+
+
 def exact_quantiles(df: DataFrame, column: str, qs: list[float]) -> list[float | None]:
     """Linear-interpolated quantiles of ``column`` (nulls and NaN skipped).
 

@@ -192,3 +192,28 @@ def sanitize_records(df: DataFrame) -> DataFrame:
 
 def money_total(df: DataFrame, column: str = "amount") -> DataFrame:
     return df.agg(money_sum(F.col(column)).alias(column))
+
+
+def derive_customers(ledger: DataFrame) -> DataFrame:
+    """A customer table from the ledger's distinct ids when no master is supplied.
+
+    The name is ``Customer_`` plus the id without a leading ``CUST-``; no
+    other attribute is invented.
+    """
+    ids = ledger.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return ids.select(
+        "customer_id",
+        F.concat(F.lit("Customer_"), F.regexp_replace("customer_id", "^CUST-", "")).alias("customer_name"),
+        F.lit(None).cast("string").alias("risk_rating"),
+        F.lit(None).cast("date").alias("account_opened_date"),
+        F.lit(None).cast("string").alias("kyc_status"),
+        F.lit(None).cast("string").alias("occupation"),
+        F.lit(None).cast("string").alias("country"),
+    )
+
+
+def approx_distinct_counterparties(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct destinations per customer (no distinct shuffle)."""
+    return ledger.groupBy("customer_id").agg(
+        F.approx_count_distinct("destination_account", rsd).alias("approx_distinct_destinations")
+    )

@@ -414,3 +414,59 @@ def statements() -> dict[str, str]:
 def all_queries() -> dict[str, str]:
     """Reference SQL for the queries whose every column it states."""
     return {k: v for k, v in statements().items() if k not in PARTIAL}
+
+DEDUPE_LEDGER_VERSIONS = """
+SELECT transaction_id, customer_id, timestamp, amount, transaction_type, channel, destination_account, country_code,
+  is_laundering, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC) AS rn FROM txn_ledger)
+WHERE rn = 1"""
+
+DERIVE_CUSTOMERS = """
+SELECT DISTINCT customer_id, 'Customer_' || regexp_replace(customer_id, '^CUST-', '') AS customer_name,
+  NULL::VARCHAR AS risk_rating, NULL::DATE AS account_opened_date, NULL::VARCHAR AS kyc_status,
+  NULL::VARCHAR AS occupation, NULL::VARCHAR AS country
+FROM txn_ledger WHERE customer_id IS NOT NULL"""
+
+_UPLOAD_PARSED = r"""
+parsed AS (
+  SELECT upload_file, line_no, transaction_type,
+    CASE WHEN trim(transaction_id) IS NULL OR trim(transaction_id) = ''
+         THEN 'UPL-' || upload_file || ':' || line_no::VARCHAR ELSE trim(transaction_id) END AS transaction_id,
+    trim(customer_id) AS customer_id,
+    CASE WHEN regexp_matches(timestamp, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$')
+         THEN try_cast(replace(timestamp, 'T', ' ') AS TIMESTAMP) END AS ts,
+    CASE WHEN regexp_matches(trim(amount), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+         THEN try_cast(trim(amount) AS DOUBLE) END AS amt
+  FROM ledger_upload
+),
+good AS (
+  SELECT transaction_id, customer_id, ts AS timestamp, amt AS amount, transaction_type, NULL::VARCHAR AS channel,
+    'ACC-EXTERNAL' AS destination_account, NULL::VARCHAR AS country_code, NULL::INT AS is_laundering,
+    upload_file, line_no
+  FROM parsed WHERE customer_id IS NOT NULL AND customer_id <> '' AND ts IS NOT NULL AND amt IS NOT NULL
+)"""
+
+CONFORM_LEDGER_UPLOAD = "WITH " + _UPLOAD_PARSED.strip() + "\nSELECT * FROM good"
+
+MERGE_UPLOAD_INTO_LEDGER = "WITH " + _UPLOAD_PARSED.strip() + """,
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC) AS rn
+                       FROM txn_ledger) WHERE rn = 1),
+up AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY upload_file DESC, line_no DESC) AS rn
+                      FROM good) WHERE rn = 1)
+SELECT coalesce(c.transaction_id, u.transaction_id) AS transaction_id,
+  CASE WHEN u.transaction_id IS NOT NULL THEN u.customer_id ELSE c.customer_id END AS customer_id,
+  CASE WHEN u.transaction_id IS NOT NULL THEN u.timestamp ELSE c.timestamp END AS timestamp,
+  CASE WHEN u.transaction_id IS NOT NULL THEN u.amount ELSE c.amount END AS amount,
+  CASE WHEN u.transaction_id IS NOT NULL THEN u.transaction_type ELSE c.transaction_type END AS transaction_type,
+  CASE WHEN c.transaction_id IS NOT NULL THEN c.channel ELSE u.channel END AS channel,
+  CASE WHEN c.transaction_id IS NOT NULL THEN c.destination_account ELSE u.destination_account END AS destination_account,
+  CASE WHEN c.transaction_id IS NOT NULL THEN c.country_code ELSE u.country_code END AS country_code,
+  CASE WHEN c.transaction_id IS NOT NULL THEN c.is_laundering ELSE u.is_laundering END AS is_laundering,
+  CASE WHEN c.transaction_id IS NOT NULL AND u.transaction_id IS NULL THEN c.received_at END AS received_at,
+  CASE WHEN c.transaction_id IS NOT NULL AND u.transaction_id IS NOT NULL THEN 'updated'
+       WHEN c.transaction_id IS NOT NULL THEN 'ledger' ELSE 'inserted' END AS origin
+FROM cur c FULL OUTER JOIN up u ON trim(c.transaction_id) = u.transaction_id"""
+
+SAMPLE_KEEP_POSITIVES = "SELECT timestamp, from_account, amount_paid, is_laundering FROM bank_wire_feed"
+
+SAMPLE_ROWS = 'SELECT step, type, amount, "nameOrig", "nameDest", "isFraud" FROM mobile_money_feed'
