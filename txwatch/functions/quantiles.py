@@ -31,12 +31,16 @@ def _positions(n: int, q: float) -> tuple[int, int, float]:
     return lo, hi, pos - lo
 
 
-def _kth_values(values: DataFrame, ranks: list[int]) -> dict[int, float]:
+def _stats(values: DataFrame):
+    return values.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+
+
+def _kth_values(values: DataFrame, ranks: list[int], stats=None) -> dict[int, float]:
     """Exact 0-based order statistics of column ``v`` of ``values``."""
     result: dict[int, float] = {}
     # Each pending item: (lo, hi, offset, count, ranks) meaning the values in
     # [lo, hi] occupy sorted positions offset .. offset + count - 1.
-    stats = values.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    stats = stats or _stats(values)
     pending = [(stats["lo"], stats["hi"], 0, stats["n"], sorted(set(ranks)))]
     while pending:
         next_pending = []
@@ -119,14 +123,15 @@ def exact_quantiles(df: DataFrame, column: str, qs: list[float]) -> list[float |
     values = df.select(F.col(column).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v")
     )
-    n = values.count()
+    stats = _stats(values)
+    n = stats["n"]
     if n == 0:
         return [None for _ in qs]
     wanted = []
     for q in qs:
         lo, hi, _ = _positions(n, q)
         wanted += [lo, hi]
-    kth = _kth_values(values, wanted)
+    kth = _kth_values(values, wanted, stats)
     out = []
     for q in qs:
         lo, hi, frac = _positions(n, q)
