@@ -147,3 +147,14 @@ def approx_population_thresholds(
 def ledger_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total ledger volume as one row (exact decimal sum)."""
     return read_ledger(spark, data_dir).agg(money_sum(F.col("amount")).alias("total_volume"))
+
+
+def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch-upload rows that cannot be parsed, with file, line and reason."""
+    _, bad = upload.conform_ledger_upload(read_table(spark, data_dir, "ledger_upload"))
+    return bad
+
+
+def upload_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed and rejected row counts per branch-upload file."""
+    return upload.upload_report(read_table(spark, data_dir, "ledger_upload"))

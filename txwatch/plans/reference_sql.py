@@ -470,3 +470,11 @@ FROM cur c FULL OUTER JOIN up u ON trim(c.transaction_id) = u.transaction_id"""
 SAMPLE_KEEP_POSITIVES = "SELECT timestamp, from_account, amount_paid, is_laundering FROM bank_wire_feed"
 
 SAMPLE_ROWS = 'SELECT step, type, amount, "nameOrig", "nameDest", "isFraud" FROM mobile_money_feed'
+
+UPLOAD_FILE_REPORT = "WITH " + _UPLOAD_PARSED.strip() + """
+SELECT upload_file,
+  count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id <> '' AND ts IS NOT NULL AND amt IS NOT NULL)::BIGINT
+    AS parsed_rows,
+  count(*) FILTER (WHERE NOT (customer_id IS NOT NULL AND customer_id <> '' AND ts IS NOT NULL AND amt IS NOT NULL))::BIGINT
+    AS rejected_rows
+FROM parsed GROUP BY upload_file"""
