@@ -153,6 +153,16 @@ def fit_isolation_forest(
     if m == 0:
         return IsolationForestModel(features, 0, seed, pd.DataFrame(columns=NODE_COLUMNS))
     max_depth = int(math.ceil(math.log2(m))) if m > 1 else 0
+    cols = ["tree", "_key"] + features
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_key")
+        tree = int(pdf["tree"].iloc[0])
+        rows = grow_tree(pdf[features].to_numpy(dtype="float64"), tree, seed, max_depth)
+        return pd.DataFrame(rows, columns=NODE_COLUMNS)
+
+    # Keep about 4m hash candidates per tree; in the rare case a tree gets
+    # fewer than m (its root is smaller), widen the cut and refit.
     share = min(1.0, 4.0 * m / n)
     while True:
         trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
@@ -164,20 +174,11 @@ def fit_isolation_forest(
         # At most a few times m rows per tree survive the cut, so this window is small.
         by_tree = Window.partitionBy("tree").orderBy("_key", "customer_id")
         ranked = cand.withColumn("_rn", F.row_number().over(by_tree)).where(F.col("_rn") <= m)
-        counts = ranked.groupBy("tree").count().collect()
-        if share >= 1.0 or (len(counts) == n_trees and min(r["count"] for r in counts) >= m):
+        nodes = ranked.select(*cols).groupBy("tree").applyInPandas(fit, NODE_SCHEMA).toPandas()
+        roots = nodes[nodes["node"] == 0]
+        if share >= 1.0 or (len(roots) == n_trees and int(roots["size"].min()) >= m):
             break
         share = min(1.0, share * 4.0)
-
-    cols = ["tree", "_key"] + features
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_key")
-        tree = int(pdf["tree"].iloc[0])
-        rows = grow_tree(pdf[features].to_numpy(dtype="float64"), tree, seed, max_depth)
-        return pd.DataFrame(rows, columns=NODE_COLUMNS)
-
-    nodes = ranked.select(*cols).groupBy("tree").applyInPandas(fit, NODE_SCHEMA).toPandas()
     x.unpersist()
     return IsolationForestModel(features, m, seed, nodes)
 

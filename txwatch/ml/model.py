@@ -260,14 +260,17 @@ def fingerprint(features: DataFrame, labels: DataFrame, params: ModelParams) ->
     return hashlib.sha256(blob.encode()).hexdigest(), fn
 
 
-def fit_risk_model(features: DataFrame, labels: DataFrame, params: ModelParams = ModelParams()) -> RiskModel:
+def fit_risk_model(
+    features: DataFrame, labels: DataFrame, params: ModelParams = ModelParams(), fp: str | None = None
+) -> RiskModel:
     """Supervised with 10 or more positives, else isolation forest only."""
     features = features.persist()
     n_customers = features.count()
     have_labels = labels.limit(1).count() > 0
     n_positive = labels.where(F.col("label") == 1).count() if have_labels else 0
     forest = fit_isolation_forest(features, MODEL_FEATURES, params.forest_trees, params.forest_samples, params.seed)
-    fp, _ = fingerprint(features, labels, params)
+    if fp is None:
+        fp, _ = fingerprint(features, labels, params)
     if not have_labels or n_positive < MIN_POSITIVES:
         reason = "no labels" if not have_labels else f"fewer than {MIN_POSITIVES} positives"
         return RiskModel("unsupervised", "isolation_forest", n_customers, n_positive,

@@ -50,7 +50,7 @@ def fit_or_load(spark, features, labels, params: M.ModelParams, model_dir: str |
         model = _SESSION_MODELS[fp]
         reused = True
     else:
-        model = M.fit_risk_model(features, labels, params)
+        model = M.fit_risk_model(features, labels, params, fp)
         _SESSION_MODELS[fp] = model
         reused = False
     if model_dir is not None:
