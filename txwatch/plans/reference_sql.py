@@ -397,11 +397,6 @@ SELECT sc.scenario_id, sc.lower_bound, sc.upper_bound, baseline AS baseline_flag
 FROM sc LEFT JOIN nw USING (scenario_id), b"""
 
 
-# Statements that leave out a free-text column of their query; tests compare
-# the columns they do state.
-PARTIAL = {"threshold_stress_test"}
-
-
 def statements() -> dict[str, str]:
     """Query name to reference SQL, for every query this module states."""
     return {
@@ -478,3 +473,83 @@ SELECT upload_file,
   count(*) FILTER (WHERE NOT (customer_id IS NOT NULL AND customer_id <> '' AND ts IS NOT NULL AND amt IS NOT NULL))::BIGINT
     AS rejected_rows
 FROM parsed GROUP BY upload_file"""
+
+RISK_REASONS = _profiles() + """,
+r AS (
+  SELECT customer_id, 1 AS o, 'structuring' AS reason FROM prof WHERE structuring_count > 0
+  UNION ALL SELECT customer_id, 2, 'rapid_cashout' FROM prof WHERE rapid_cashout_count > 0
+  UNION ALL SELECT customer_id, 3, 'high_risk_country' FROM prof WHERE high_risk_country_tx_count > 0
+  UNION ALL SELECT customer_id, 4, 'model_anomaly' FROM prof WHERE ml_score > 50
+),
+allr AS (
+  SELECT customer_id, o, reason FROM r
+  UNION ALL SELECT customer_id, 1, 'baseline' FROM prof WHERE customer_id NOT IN (SELECT customer_id FROM r)
+)
+SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY o))::INT AS reason_no, reason FROM allr"""
+
+_MASTER_FIRST = """
+master AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+                   ORDER BY customer_name, risk_rating, account_opened_date, kyc_status, occupation, country) AS mrn
+                 FROM customer_master) WHERE mrn = 1
+)"""
+
+_REQUESTS_EXACT_PADDED = r"""
+cands AS (SELECT DISTINCT customer_id FROM customer_master WHERE customer_id IS NOT NULL),
+req AS (
+  SELECT request_id, requested_id, purpose,
+    coalesce(nullif(regexp_extract(trim(requested_id), '^(?i:CUST)[-_ ]?([0-9]+)$', 1), ''),
+             nullif(regexp_extract(trim(requested_id), '^([0-9]+)$', 1), '')) AS digits
+  FROM id_requests
+),
+resolved AS (
+  SELECT r.request_id, r.purpose,
+    coalesce(e.customer_id, p.customer_id) AS resolved_id
+  FROM req r
+  LEFT JOIN cands e ON e.customer_id = r.requested_id AND trim(r.requested_id) <> ''
+  LEFT JOIN cands p ON p.customer_id = 'CUST-' || CASE WHEN length(r.digits) >= 4 THEN r.digits ELSE lpad(r.digits, 4, '0') END
+)"""
+
+SUBJECT_VERDICTS = _profiles() + "," + _MASTER_FIRST + "," + _REQUESTS_EXACT_PADDED + """
+SELECT r.request_id, r.resolved_id IS NOT NULL AS found, r.resolved_id AS customer_id, m.customer_name, m.occupation,
+  m.country, p.risk_level, p.composite_risk_score, p.structuring_count, p.recommended_action
+FROM resolved r LEFT JOIN master m ON m.customer_id = r.resolved_id LEFT JOIN prof p ON p.customer_id = r.resolved_id"""
+
+SUBJECT_DOSSIER = _profiles() + "," + _MASTER_FIRST + "," + _REQUESTS_EXACT_PADDED + """,
+hist AS (
+  SELECT customer_id, transaction_id, timestamp, amount, transaction_type,
+    (row_number() OVER (PARTITION BY customer_id ORDER BY timestamp DESC, transaction_id DESC, received_at DESC))::INT
+      AS history_rank
+  FROM txn_ledger WHERE customer_id IN (SELECT resolved_id FROM resolved)
+)
+SELECT r.request_id, r.resolved_id IS NOT NULL AS found, r.resolved_id AS customer_id, m.customer_name, m.kyc_status,
+  p.risk_level, p.composite_risk_score, h.history_rank, h.transaction_id, h.timestamp, h.amount, h.transaction_type
+FROM resolved r LEFT JOIN master m ON m.customer_id = r.resolved_id LEFT JOIN prof p ON p.customer_id = r.resolved_id
+LEFT JOIN hist h ON h.customer_id = r.resolved_id"""
+
+INVESTIGATION_REPORT = _profiles() + "," + _REQUESTS_EXACT_PADDED + """,
+ev AS (SELECT customer_id, count(*) AS n FROM txn_ledger
+       WHERE timestamp >= (SELECT max(timestamp) FROM txn_ledger) - INTERVAL 30 DAY GROUP BY customer_id)
+SELECT r.request_id, r.resolved_id IS NOT NULL AS found, r.resolved_id AS customer_id, p.risk_level,
+  p.composite_risk_score, p.total_tx_count,
+  CASE WHEN r.resolved_id IS NOT NULL THEN coalesce(ev.n, 0) END::BIGINT AS evidence_count
+FROM resolved r LEFT JOIN prof p ON p.customer_id = r.resolved_id LEFT JOIN ev ON ev.customer_id = r.resolved_id
+WHERE r.purpose = 'report'"""
+
+SAR_NARRATIVES = _profiles() + "," + _MASTER_FIRST + """
+SELECT p.customer_id, coalesce(m.customer_name, 'unknown') AS customer_name, risk_level, composite_risk_score,
+  structuring_count, rapid_cashout_count, high_risk_country_volume, total_tx_volume
+FROM prof p LEFT JOIN master m USING (customer_id) WHERE risk_level = 'HIGH'"""
+
+PORTFOLIO_REPORT = _profiles(TRAILING_30) + """,
+full_prof AS (""" + _profiles().replace("WITH src AS", "SELECT * FROM (WITH src AS", 1) + """
+  SELECT customer_id, composite_risk_score FROM prof)),
+high AS (SELECT customer_id, composite_risk_score FROM prof WHERE risk_level = 'HIGH')
+SELECT h.customer_id, (row_number() OVER (ORDER BY h.composite_risk_score DESC, h.customer_id))::INT AS rank,
+  h.composite_risk_score, (SELECT count(*) FROM high)::BIGINT AS high_count, f.composite_risk_score AS full_composite
+FROM high h LEFT JOIN full_prof f USING (customer_id)"""
+
+# Statements that leave out a free-text column of their query; tests compare
+# the columns they do state.
+PARTIAL = {"threshold_stress_test", "subject_verdicts", "investigation_report", "sar_narratives", "portfolio_report",
+           "risk_reasons"}
