@@ -123,3 +123,22 @@ def test_export_round_trip(spark, small_dir, fmt):
         back = spark.read.json(f"{out}/suspicious_subjects")
     cols = ["customer_id", "rank"]
     assert normalise(back.select(*cols).toPandas().astype(str)).equals(normalise(source.select(*cols).toPandas().astype(str)))
+
+
+def test_ledger_csv_and_refresh(spark):
+    from txwatch.plans.scoring_job import UploadTypeError, read_upload, refresh_ledger
+
+    folder = tempfile.mkdtemp(prefix="txwatch-upload-")
+    path = os.path.join(folder, "ledger.csv")
+    # A made-up one-row upload without counterparty, channel or country columns.
+    with open(path, "w") as fh:
+        fh.write("transaction_id,customer_id,timestamp,amount,transaction_type,is_laundering\n")
+        fh.write("TX1,CUST-0001,2026-01-05 10:00:00,5000.00,Deposit,0\n")
+    ledger = read_upload(spark, path)
+    row = ledger.first()
+    assert row["amount"] == 5000.0 and row["destination_account"] == "ACC-EXTERNAL" and row["country_code"] is None
+    report = refresh_ledger(spark, ledger, None, os.path.join(folder, "store")).first()
+    assert (report["total_transactions"], report["unique_customers"], report["model_type"]) == (1, 1, "unsupervised")
+    assert report["customers_supplied"] is False
+    with pytest.raises(UploadTypeError):
+        read_upload(spark, os.path.join(folder, "notes.txt"))

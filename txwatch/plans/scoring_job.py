@@ -19,7 +19,16 @@ from txwatch.operators import features as feat
 from txwatch.operators.ledger_views import derive_customers, sync_risk_rating
 from txwatch.operators.scoring import score_features
 from txwatch.policy import DEFAULT_POLICY, Policy
-from txwatch.sources.tables import CUSTOMER_SCHEMA, LEDGER_SCHEMA, conform, read_customers, read_ledger, validate_ledger
+from txwatch.sources.tables import (
+    CUSTOMER_SCHEMA,
+    LEDGER_SCHEMA,
+    conform,
+    read_customers,
+    read_customers_csv,
+    read_ledger,
+    read_ledger_csv,
+    validate_ledger,
+)
 
 
 class LedgerSchemaError(ValueError):
@@ -98,11 +107,11 @@ def refresh_summary(ledger: DataFrame, customers_supplied: bool) -> DataFrame:
     )
 
 
-def read_upload(spark: SparkSession, path: str) -> DataFrame:
-    """An uploaded CSV with a header, read as text (only ``.csv`` files are accepted)."""
+def read_upload(spark: SparkSession, path: str, customers: bool = False) -> DataFrame:
+    """An uploaded ledger (or customer) CSV with a header; only ``.csv`` files are accepted."""
     if not path.lower().endswith(".csv"):
         raise UploadTypeError(f"not a CSV file: {path}")
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return read_customers_csv(spark, path) if customers else read_ledger_csv(spark, path)
 
 
 def refresh_ledger(

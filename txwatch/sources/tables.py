@@ -77,3 +77,44 @@ def read_customers(spark: SparkSession, data_dir: str, name: str = "customer_mas
 def validate_ledger(df: DataFrame) -> list[str]:
     """Names of standard ledger columns missing from ``df``."""
     return [c for c in STANDARD_COLUMNS if c not in df.columns]
+
+
+EXTERNAL_ACCOUNT = "ACC-EXTERNAL"
+
+
+def read_ledger_csv(spark: SparkSession, paths) -> DataFrame:
+    """A standard-layout ledger CSV (with header) read as text and typed leniently.
+
+    Columns are selected by name; values that do not parse become null
+    (``try_cast``), and missing standard columns are added by ``conform_ledger``.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    typed = []
+    for field in LEDGER_SCHEMA.fields:
+        if field.name in raw.columns:
+            col = F.trim(F.col(field.name)) if field.dataType != T.StringType() else F.col(field.name)
+            typed.append(col.try_cast(field.dataType).alias(field.name))
+    return conform_ledger(raw.select(*typed))
+
+
+def conform_ledger(df: DataFrame) -> DataFrame:
+    """Add the standard columns a source lacks: counterparty ``ACC-EXTERNAL``, everything else null.
+
+    Nothing is invented: a missing country or channel stays null, so it can
+    never raise a high-risk alert.
+    """
+    out = conform(df, LEDGER_SCHEMA)
+    if "destination_account" not in df.columns:
+        out = out.withColumn("destination_account", F.lit(EXTERNAL_ACCOUNT))
+    return out
+
+
+def read_customers_csv(spark: SparkSession, paths) -> DataFrame:
+    """A customer master CSV (with header), typed leniently."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    typed = [
+        F.col(f.name).try_cast(f.dataType).alias(f.name) for f in CUSTOMER_SCHEMA.fields if f.name in raw.columns
+    ]
+    return conform(raw.select(*typed), CUSTOMER_SCHEMA)
