@@ -92,3 +92,20 @@ def test_sliced_predecessor_search_matches_brute_force(spark, slice_hours):
     policy = Policy(cashout_slice_hours=slice_hours)
     got = {r["transaction_id"] for r in mark_rapid_cashouts(df, policy).where("cashout_event = 1").collect()}
     assert got == _brute_force_events(rows)
+
+
+def test_approximate_counts_are_close(spark, medium_dir):
+    from txwatch.operators.features import distinct_counterparties
+    from txwatch.operators.ledger_views import approx_distinct_counterparties, approx_ledger_summary
+    from txwatch.sources.tables import read_ledger
+
+    ledger = read_ledger(spark, medium_dir)
+    approx = {r[0]: r[1] for r in approx_distinct_counterparties(ledger).collect()}
+    for cid, exact in distinct_counterparties(ledger).collect():
+        if exact <= 100:
+            assert approx[cid] == exact
+        else:
+            assert abs(approx[cid] - exact) <= 0.05 * exact
+    exact_customers = ledger.select("customer_id").distinct().count()
+    est = approx_ledger_summary(ledger).first()["approx_unique_customers"]
+    assert abs(est - exact_customers) <= 0.02 * exact_customers

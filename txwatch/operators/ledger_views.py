@@ -32,12 +32,17 @@ def ledger_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_ledger_summary(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count and volume, with a HyperLogLog++ estimate of distinct customers."""
+def approx_ledger_summary(ledger: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Row count and volume, with a HyperLogLog sketch estimate of distinct customers.
+
+    Sketches are built per task and merged (fixed size, 2^lg_k registers), so
+    the distinct count needs no shuffle of customer ids; lg_k = 16 gives a
+    relative standard error of about 0.4%.
+    """
     return ledger.agg(
         F.count(F.lit(1)).alias("total_transactions"),
         round_half_up(money_sum_nullable(F.col("amount")), 2).alias("total_volume"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("approx_unique_customers"),
     )
 
 
@@ -212,8 +217,14 @@ def derive_customers(ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_counterparties(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct destinations per customer (no distinct shuffle)."""
+def approx_distinct_counterparties(ledger: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct destinations per customer.
+
+    One ``groupBy`` with map-side sketches replaces the two-level distinct
+    aggregation. Small groups stay in the sketch's exact coupon mode, so
+    counts in the hundreds are exact in practice; large ones have a relative
+    standard error of about 0.8% (lg_k = 14).
+    """
     return ledger.groupBy("customer_id").agg(
-        F.approx_count_distinct("destination_account", rsd).alias("approx_distinct_destinations")
+        F.hll_sketch_estimate(F.hll_sketch_agg("destination_account", lg_k)).alias("approx_distinct_destinations")
     )

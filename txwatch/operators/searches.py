@@ -10,6 +10,8 @@ to the profiles.
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,7 +150,7 @@ def transaction_type_search(ledger, customers, policy, transaction_type: str = "
         F.coalesce(F.sum("type_count"), F.lit(0)).cast("long").alias("all_count"),
         money_sum(F.col("type_volume")).alias("all_volume"),
         F.count(F.lit(1)).alias("all_customers"),
-    )
+    ).first()
     order = [F.col("total_tx_volume").desc(), F.col("customer_id").asc()]
     listed = subject_list(
         _with_row_totals(prof, per_customer),
@@ -158,8 +160,12 @@ def transaction_type_search(ledger, customers, policy, transaction_type: str = "
         ["total_tx_volume", "type_count", "type_volume"],
         policy,
     )
-    # ``totals`` has exactly one row.
-    return listed.crossJoin(F.broadcast(totals))
+    return listed.select(
+        "*",
+        F.lit(totals["all_count"]).cast("long").alias("all_count"),
+        F.lit(totals["all_volume"]).cast("double").alias("all_volume"),
+        F.lit(totals["all_customers"]).cast("long").alias("all_customers"),
+    )
 
 
 def repeated_below_threshold(ledger, customers, policy, max_amount: float, min_count: int = 5, profiles=None):
@@ -213,13 +219,17 @@ def daily_monitoring(ledger, customers, policy, days=1):
         F.count(F.when(F.col("risk_level") == "HIGH", 1)).alias("high_count"),
         F.count(F.when(F.col("risk_level") == "MEDIUM", 1)).alias("medium_count"),
         F.count(F.when(F.col("risk_level") == "LOW", 1)).alias("low_count"),
-    )
-    totals = part.agg(F.count(F.lit(1)).alias("slice_rows"), money_sum(F.col("amount")).alias("slice_volume"))
+    ).first()
+    totals = part.agg(F.count(F.lit(1)).alias("slice_rows"), money_sum(F.col("amount")).alias("slice_volume")).first()
     listed = subject_list(
         prof, customers, F.col("risk_level").isin("HIGH", "MEDIUM"), by_composite(), [], policy, fallback=True
     )
-    # Both summaries are single rows.
-    return listed.crossJoin(F.broadcast(tiers)).crossJoin(F.broadcast(totals))
+    return listed.select(
+        "*",
+        *[F.lit(tiers[c]).cast("long").alias(c) for c in ("high_count", "medium_count", "low_count")],
+        F.lit(totals["slice_rows"]).cast("long").alias("slice_rows"),
+        F.lit(totals["slice_volume"]).cast("double").alias("slice_volume"),
+    )
 
 
 def cash_activity_search(ledger, customers, policy, days=None, start_date=None, end_date=None):
@@ -266,20 +276,17 @@ def escalation_queue(ledger, customers, policy, customer_id: str | None = None,
 
 def risk_population_summary(profiles: DataFrame) -> DataFrame:
     spark = profiles.sparkSession
-    counts = profiles.groupBy("risk_level").agg(F.count(F.lit(1)).alias("count"))
-    tiers = spark.createDataFrame([("HIGH", 0), ("MEDIUM", 1), ("LOW", 2)], "risk_level string, _o int")
-    full = tiers.join(F.broadcast(counts), "risk_level", "left").withColumn(
-        "count", F.coalesce(F.col("count"), F.lit(0)).cast("long")
-    )
-    # One row holding the population size.
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("_total"))
-    pct = F.round(F.col("count").cast("decimal(38,6)") * 100 / F.col("_total"), 1).cast("double")
-    return (
-        full.crossJoin(F.broadcast(total))
-        .select("risk_level", "count", F.when(F.col("_total") > 0, pct).otherwise(F.lit(0.0)).alias("percent"), "_o")
-        .orderBy("_o")
-        .drop("_o")
-    )
+    row = profiles.agg(
+        *[F.count(F.when(F.col("risk_level") == t, 1)).alias(t) for t in ("HIGH", "MEDIUM", "LOW")],
+        F.count(F.lit(1)).alias("_total"),
+    ).first()
+    total = row["_total"]
+    rows = []
+    for tier in ("HIGH", "MEDIUM", "LOW"):
+        exact = Decimal(row[tier] * 100) / Decimal(total) if total else Decimal(0)
+        pct = float(exact.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+        rows.append((tier, row[tier], pct))
+    return spark.createDataFrame(rows, "risk_level string, count bigint, percent double")
 
 
 def top_risk_subjects(profiles: DataFrame, customers: DataFrame, k: int = 10, lowest: bool = False) -> DataFrame:

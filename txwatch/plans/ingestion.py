@@ -136,11 +136,10 @@ def approx_population_thresholds(
     ledger = read_ledger(spark, data_dir)
     vols = feat.customer_amount_stats(ledger).agg(
         F.percentile_approx("total_tx_volume", [policy.high_volume_quantile, policy.volume_p95_quantile], accuracy).alias("v")
-    )
-    amt = ledger.agg(F.percentile_approx("amount", policy.large_amount_quantile, accuracy).alias("amount_p95"))
-    # Both inputs are single rows.
-    return vols.crossJoin(amt).select(
-        F.col("v")[0].alias("volume_p85"), F.col("v")[1].alias("volume_p95"), "amount_p95"
+    ).first()["v"] or [None, None]
+    amt = ledger.agg(F.percentile_approx("amount", policy.large_amount_quantile, accuracy).alias("a")).first()["a"]
+    return spark.createDataFrame(
+        [(vols[0], vols[1], amt)], "volume_p85 double, volume_p95 double, amount_p95 double"
     )
 
 
