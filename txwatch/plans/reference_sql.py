@@ -553,3 +553,28 @@ FROM high h LEFT JOIN full_prof f USING (customer_id)"""
 # the columns they do state.
 PARTIAL = {"threshold_stress_test", "subject_verdicts", "investigation_report", "sar_narratives", "portfolio_report",
            "risk_reasons"}
+
+LEDGER_EDA = _profiles() + """,
+synced AS (SELECT coalesce(p.risk_level, upper(trim(c.risk_rating))) AS risk_rating
+           FROM customer_master c LEFT JOIN prof p USING (customer_id)),
+vol AS (SELECT country_code, coalesce(sum(amount::DECIMAL(28, 8)), 0) AS v FROM txn_ledger
+        WHERE country_code IS NOT NULL GROUP BY country_code),
+cust AS (SELECT customer_id, coalesce(sum(amount::DECIMAL(28, 8)), 0) AS v, count(*) AS n FROM txn_ledger
+         GROUP BY customer_id)
+SELECT 'summary' AS section, 'total_transactions' AS item, count(*)::BIGINT AS count, NULL::DOUBLE AS amount
+FROM txn_ledger
+UNION ALL SELECT 'summary', 'total_volume', NULL, round(sum(amount::DECIMAL(28, 8)), 2)::DOUBLE FROM txn_ledger
+UNION ALL SELECT 'summary', 'average_amount', NULL,
+  round((sum(amount::DECIMAL(28, 8))::DOUBLE / count(amount))::DECIMAL(28, 8), 2)::DOUBLE FROM txn_ledger
+UNION ALL SELECT 'summary', 'max_amount', NULL, round(max(amount)::DECIMAL(28, 8), 2)::DOUBLE FROM txn_ledger
+UNION ALL SELECT 'summary', 'min_amount', NULL, round(min(amount)::DECIMAL(28, 8), 2)::DOUBLE FROM txn_ledger
+UNION ALL SELECT 'summary', 'unique_customers', count(DISTINCT customer_id)::BIGINT, NULL FROM txn_ledger
+UNION ALL SELECT 'transaction_type', transaction_type, count(*)::BIGINT, NULL FROM txn_ledger
+  WHERE transaction_type IS NOT NULL GROUP BY transaction_type
+UNION ALL SELECT 'channel', channel, count(*)::BIGINT, NULL FROM txn_ledger WHERE channel IS NOT NULL GROUP BY channel
+UNION ALL SELECT 'risk_rating', risk_rating, count(*)::BIGINT, NULL FROM synced WHERE risk_rating IS NOT NULL
+  GROUP BY risk_rating
+UNION ALL SELECT * FROM (SELECT 'jurisdiction', country_code, NULL::BIGINT, round(v, 2)::DOUBLE FROM vol
+  ORDER BY v DESC, country_code LIMIT 8)
+UNION ALL SELECT * FROM (SELECT 'top_customer', customer_id, n::BIGINT, v::DOUBLE FROM cust
+  ORDER BY v DESC, customer_id LIMIT 5)"""
