@@ -9,10 +9,11 @@ earlier partitions (a table with one row per partition).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txwatch.session import materialize
+
 
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -24,8 +25,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         df.repartitionByRange(_shuffle_partitions(df), *order)
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Both the partition counts and the numbered rows must see the same partitions.
+    sorted_df = materialize(sorted_df)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window over it is bounded by the partition count.
     offsets = counts.select(

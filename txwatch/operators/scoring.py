@@ -7,7 +7,6 @@ as literals, so the per-customer steps stay narrow projections.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from txwatch.functions.expressions import action_for
 from txwatch.functions.quantiles import exact_quantiles, frequency_quantiles
 from txwatch.operators.features import FEATURE_COLUMNS
 from txwatch.policy import Policy
+from txwatch.session import materialize
 
 RULE_COLUMNS = [
     "rule_structuring",
@@ -104,11 +104,11 @@ def classify_risk(scored: DataFrame, policy: Policy, p40: float | None, p75: flo
 
 def score_features(features: DataFrame, policy: Policy, ml_score=None) -> DataFrame:
     """Rules, composite and tiers for a feature table (persisted here for its statistics)."""
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    features = materialize(features)
     (p85,) = exact_quantiles(features, "total_tx_volume", [policy.high_volume_quantile])
     ml = policy.neutral_ml_score if ml_score is None else ml_score
     scored = composite_risk_score(rule_flags(with_ml_score(features, ml), policy, p85), policy)
     if isinstance(ml, DataFrame):
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        scored = materialize(scored)
     p40, p75 = tier_thresholds(scored, policy)
     return classify_risk(scored, policy, p40, p75).select(*PROFILE_COLUMNS)

@@ -41,3 +41,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialize(df):
+    """Keep ``df`` for reuse by several jobs.
+
+    With a shared checkpoint folder configured the data is checkpointed
+    there (reliable: a lost executor costs no recomputation and the lineage
+    is cut); otherwise it is cached in memory and on local disk, and lost
+    blocks are recomputed from the (deterministic) lineage.
+    """
+    from pyspark import StorageLevel
+
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
