@@ -15,19 +15,19 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.functions.expressions import high_risk, money_sum
+from txwatch.functions.expressions import money_sum
 from txwatch.functions.quantiles import exact_quantiles
 from txwatch.functions.ranking import global_rank, top_k
 from txwatch.operators.profiles import first_names, risk_profiles, windowed_risk_profiles
 from txwatch.policy import Policy
 
+SUBJECT_COLUMNS = ["customer_id", "customer_name", "composite_risk_score", "risk_level", "rank"]
 
 
 def by_composite() -> list[Column]:
+    """Highest composite first, ties by customer_id."""
     return [F.col("composite_risk_score").desc(), F.col("customer_id").asc()]
 
-SUBJECT_COLUMNS = ["customer_id", "customer_name", "composite_risk_score", "risk_level", "rank"]
-
 
 def _named(df: DataFrame, customers: DataFrame) -> DataFrame:
     return df.join(first_names(customers), "customer_id", "left")
@@ -81,7 +81,8 @@ def velocity_search(ledger, customers, policy, days=None, start_date=None, end_d
     )
 
 
-def _with_row_totals(prof: DataFrame, per_customer: DataFrame) -> DataFrame:
+def _with_matches(prof: DataFrame, per_customer: DataFrame) -> DataFrame:
+    """Profiles of the customers in a per-customer match table, with its columns."""
     return prof.join(per_customer, "customer_id", "inner")
 
 
@@ -104,7 +105,7 @@ def large_amount_search(
     )
     order = [F.col("total_tx_volume").desc(), F.col("customer_id").asc()]
     return subject_list(
-        _with_row_totals(prof, large), customers, F.lit(True), order, ["total_tx_volume", "large_count", "large_volume"], policy
+        _with_matches(prof, large), customers, F.lit(True), order, ["total_tx_volume", "large_count", "large_volume"], policy
     )
 
 
@@ -131,7 +132,7 @@ def country_search(ledger, customers, policy, country_code: str, days=None):
     )
     order = [F.col("high_risk_country_volume").desc(), F.col("customer_id").asc()]
     return subject_list(
-        _with_row_totals(prof, rows),
+        _with_matches(prof, rows),
         customers,
         F.lit(True),
         order,
@@ -153,7 +154,7 @@ def transaction_type_search(ledger, customers, policy, transaction_type: str = "
     ).first()
     order = [F.col("total_tx_volume").desc(), F.col("customer_id").asc()]
     listed = subject_list(
-        _with_row_totals(prof, per_customer),
+        _with_matches(prof, per_customer),
         customers,
         F.lit(True),
         order,
@@ -178,7 +179,7 @@ def repeated_below_threshold(ledger, customers, policy, max_amount: float, min_c
     )
     order = [F.col("total_tx_volume").desc(), F.col("customer_id").asc()]
     return subject_list(
-        _with_row_totals(prof, below), customers, F.lit(True), order, ["total_tx_volume", "below_count"], policy
+        _with_matches(prof, below), customers, F.lit(True), order, ["total_tx_volume", "below_count"], policy
     )
 
 
