@@ -71,3 +71,11 @@ def test_profiles(ledger):
 def test_stress(ledger):
     row = threshold_stress_test(ledger, DEFAULT_POLICY, 8500).first()
     assert (row["baseline_flagged_customers"], row["new_flagged_customers"], row["customer_count_delta"]) == (1, 2, 1)
+
+
+def test_empty_slice_gives_no_profiles(ledger):
+    from txwatch.operators.profiles import windowed_risk_profiles
+
+    part, prof = windowed_risk_profiles(ledger, DEFAULT_POLICY, start_date="2030-01-01", end_date="2030-02-01")
+    assert part.count() == 0 and prof.count() == 0
+    assert "risk_level" in prof.columns

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.operators.features import customer_features
-from txwatch.operators.scoring import PROFILE_COLUMNS, score_features
+from txwatch.operators.scoring import score_features
 from txwatch.operators.windows import slice_ledger
 from txwatch.policy import Policy
 
@@ -21,27 +21,15 @@ def risk_profiles(ledger: DataFrame, policy: Policy, ml_score=None) -> DataFrame
     return score_features(customer_features(ledger, policy), policy, ml_score)
 
 
-def empty_profiles(ledger: DataFrame) -> DataFrame:
-    spark = ledger.sparkSession
-    schema = (
-        "customer_id string, total_tx_count bigint, total_tx_volume double, avg_amount double, "
-        "std_amount double, max_amount double, structuring_count bigint, structuring_ratio double, "
-        "rapid_cashout_count bigint, high_risk_country_tx_count bigint, high_risk_country_volume double, "
-        "distinct_destination_accounts bigint, ml_score double, rule_structuring boolean, "
-        "rule_velocity boolean, rule_high_volume boolean, rule_high_risk_country boolean, "
-        "rule_smurfing_fan_in boolean, rule_hits_count int, composite_risk_score double, "
-        "risk_level string, recommended_action string"
-    )
-    return spark.createDataFrame([], schema).select(*PROFILE_COLUMNS)
-
-
 def windowed_risk_profiles(
     ledger: DataFrame, policy: Policy, days=None, start_date=None, end_date=None, ml_score=None
 ) -> tuple[DataFrame, DataFrame]:
-    """``(slice, profiles)`` for a trailing window or a date range (a range wins)."""
+    """``(slice, profiles)`` for a trailing window or a date range (a range wins).
+
+    An empty slice gives an empty profile table: its band and quantiles are
+    undefined and no customer row exists to carry them.
+    """
     part = slice_ledger(ledger, days, start_date, end_date, policy.default_window_days)
-    if part.limit(1).count() == 0:
-        return part, empty_profiles(ledger)
     return part, risk_profiles(part, policy, ml_score)
 
 
