@@ -98,15 +98,20 @@ def test_layout_recognition_and_csv_ingest(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="txwatch-csv-")
     read_table(spark, small_dir, "mobile_money_feed").limit(50).toPandas().to_csv(os.path.join(folder, "paysim.csv"), index=False)
     wire = read_table(spark, small_dir, "bank_wire_feed").limit(40).toPandas()
-    wire.columns = [c.replace("_", " ").title() for c in wire.columns]
+    # The export's own header: both account columns are called "Account".
+    wire.columns = ["Timestamp", "From Bank", "Account", "To Bank", "Account", "Amount Received",
+                    "Receiving Currency", "Amount Paid", "Payment Currency", "Payment Format", "Is Laundering"]
     wire.to_csv(os.path.join(folder, "ibm.csv"), index=False)
     with open(os.path.join(folder, "notes.csv"), "w") as fh:
         fh.write("a,b\n1,2\n")
-    paths = sorted(os.path.join(folder, f) for f in os.listdir(folder))
-    unified, skipped = feeds.ingest_tables(feeds.read_csv_directory(spark, paths))
+    with open(os.path.join(folder, "transactions.csv"), "w") as fh:
+        fh.write("transaction_id,customer_id,timestamp,amount\nT1,C1,2026-01-01 00:00:00,1\n")
+    unified, skipped = feeds.ingest_directory(spark, folder)
     assert unified.count() == 90
     assert {r["source"] for r in unified.select("source").distinct().collect()} == {"mobile", "wire"}
     assert [name.endswith("notes.csv") for name, _ in skipped] == [True]
+    wires = unified.where("source = 'wire'").select("customer_id", "destination_account").collect()
+    assert {r["customer_id"] for r in wires} <= set(wire.iloc[:, 2]) and all(r["destination_account"] for r in wires[:5])
 
 
 @pytest.mark.parametrize("fmt", ["csv", "json"])

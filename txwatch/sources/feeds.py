@@ -39,8 +39,18 @@ def recognise_layout(columns: list[str]) -> str | None:
 
 
 def normalise_headers(df: DataFrame) -> DataFrame:
-    """Lower-case and trim column names; spaces become underscores."""
-    return df.toDF(*[c.strip().lower().replace(" ", "_") for c in df.columns])
+    """Lower-case and trim column names; spaces become underscores.
+
+    The inter-bank export names both accounts ``Account`` (the CSV reader
+    makes the repeat unique by appending its position); by position the
+    first is the sender's and the second the receiver's.
+    """
+    names = [c.strip().lower().replace(" ", "_") for c in df.columns]
+    accounts = [i for i, n in enumerate(names) if n == "account" or (n.startswith("account") and n[7:].isdigit())]
+    if len(accounts) == 2 and "from_account" not in names:
+        names[accounts[0]] = "from_account"
+        names[accounts[1]] = "to_account"
+    return df.toDF(*names)
 
 
 def plain_amount(text: Column) -> Column:
@@ -158,6 +168,10 @@ def ingest_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame | None, list[
     return union_sources(frames), skipped
 
 
+# File names of the standard ledger and customer exports, which are not foreign feeds.
+RESERVED_FILES = ("transactions.csv", "customers.csv", "customers_processed.csv")
+
+
 def read_csv_directory(spark: SparkSession, paths: list[str]) -> dict[str, DataFrame]:
     """Read each CSV file as text columns, keyed by path; files that fail to read are left out."""
     out = {}
@@ -169,3 +183,21 @@ def read_csv_directory(spark: SparkSession, paths: list[str]) -> dict[str, DataF
         except Exception:
             continue
     return out
+
+
+def list_feed_files(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files directly in ``folder`` other than the standard exports (listed by Spark)."""
+    listing = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path").collect()
+    )
+    paths = sorted(r["path"] for r in listing)
+    return [p for p in paths if p.rsplit("/", 1)[-1].lower() not in RESERVED_FILES]
+
+
+def ingest_directory(spark: SparkSession, folder: str) -> tuple[DataFrame | None, list[tuple[str, str]]]:
+    """Normalise every foreign feed CSV in ``folder``; returns the unified ledger and the skipped files."""
+    paths = list_feed_files(spark, folder)
+    frames = read_csv_directory(spark, paths)
+    unreadable = [(p, "unreadable") for p in paths if p not in frames]
+    unified, skipped = ingest_tables(frames)
+    return unified, unreadable + skipped
