@@ -21,3 +21,42 @@ def test_features_stay_in_the_jvm_and_prune_columns(spark, small_dir):
 def test_window_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(trailing_days(read_ledger(spark, small_dir), 14))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+def _no_python(df) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return not any(node in plan for node in PYTHON_NODES)
+
+
+def test_rule_and_search_plans_have_no_python(spark, small_dir):
+    from txwatch.plans import ingestion, investigation, profiling, reporting
+
+    jobs = [
+        profiling.risk_profiles,
+        profiling.rapid_cashout_events,
+        investigation.structuring_search,
+        investigation.daily_monitoring,
+        investigation.top_suspicious_transactions,
+        ingestion.dedupe_ledger_versions,
+        ingestion.merge_upload_into_ledger,
+        ingestion.normalize_ibm,
+        reporting.resolve_ids,
+        reporting.subject_dossier,
+        reporting.sar_narratives,
+    ]
+    for job in jobs:
+        assert _no_python(job(spark, small_dir)), job.__name__
+
+
+def test_search_ranks_are_not_single_partition_windows(spark, small_dir):
+    from txwatch.plans import investigation
+
+    plan = investigation.suspicious_subjects(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    # The only single-partition step is the running sum over one count per partition.
+    for i, line in enumerate(lines):
+        if "SinglePartition" in line:
+            assert "_pid" in lines[i - 1] and "_n" in lines[i - 1]
