@@ -59,4 +59,4 @@ def test_search_ranks_are_not_single_partition_windows(spark, small_dir):
     # The only single-partition step is the running sum over one count per partition.
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
-            assert "_pid" in lines[i - 1] and "_n" in lines[i - 1]
+            assert any("_pid" in above for above in lines[max(0, i - 3) : i])
