@@ -323,6 +323,17 @@ def hybrid_ml_score(model: RiskModel | None, features: DataFrame) -> DataFrame:
     return joined.select("customer_id", score.alias("ml_score"))
 
 
+def model_note(model: RiskModel | None, top_n: int = 3) -> str | None:
+    """One sentence on a supervised model for report drafts; None otherwise."""
+    if model is None or model.mode != "supervised":
+        return None
+    top = ", ".join(f for f, _, _ in feature_importance(model.classifier, MODEL_FEATURES, top_n))
+    return (
+        f"Model: {model.model_type} (held-out AUC {model.auc:.4f}, F1 {model.f1:.4f}); "
+        f"strongest features: {top}."
+    )
+
+
 def model_exists(spark, path: str) -> bool:
     return _read_text(spark, f"{path.rstrip('/')}/model.json") is not None
 

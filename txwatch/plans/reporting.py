@@ -40,10 +40,22 @@ def resolve_ids_fuzzy(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
     return RS.resolve_ids_fuzzy(_requests(spark, data_dir), read_customers(spark, data_dir), policy)
 
 
-def sar_narratives(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Draft SAR text for each HIGH customer with the facts it states."""
+def sar_narratives(spark: SparkSession, data_dir: str, with_model: bool = False,
+                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Draft SAR text for each HIGH customer with the facts it states.
+
+    By default profiles carry the neutral model score; with ``with_model``
+    they are scored by the fitted (or reused) model and the draft names the
+    model, its held-out metrics and its strongest features.
+    """
     ledger, customers = read_ledger(spark, data_dir), read_customers(spark, data_dir)
-    return R.sar_narratives(_profiles(ledger, policy), customers)
+    if not with_model:
+        return R.sar_narratives(_profiles(ledger, policy), customers)
+    from txwatch.ml.model import model_note
+    from txwatch.plans.modeling import scored_profiles
+
+    profiles, model, _ = scored_profiles(spark, data_dir, policy=policy)
+    return R.sar_narratives(profiles, customers, model_note(model))
 
 
 def risk_reasons(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
