@@ -228,3 +228,30 @@ def approx_distinct_counterparties(ledger: DataFrame, lg_k: int = 14) -> DataFra
     return ledger.groupBy("customer_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("destination_account", lg_k)).alias("approx_distinct_destinations")
     )
+
+
+def evidence_for(
+    listed: DataFrame, ledger: DataFrame, profiles: DataFrame, customers: DataFrame, policy: Policy, k: int = 20
+) -> DataFrame:
+    """The ``k`` most suspicious transactions of the customers in a result list.
+
+    The ledger (or slice) is semi-joined with the listed ids, annotated with
+    each customer's tier, score, action, name and pattern tag, and cut to
+    the top ``k`` by composite, then amount.
+    """
+    ids = listed.select("customer_id").distinct()
+    rows = ledger.join(ids, "customer_id", "left_semi")
+    subjects = profiles.join(ids, "customer_id", "left_semi")
+    tiers = subjects.select(
+        "customer_id", "risk_level", "composite_risk_score", F.col("recommended_action").alias("suggested_action")
+    )
+    annotated = rows.join(tiers, "customer_id", "inner").join(first_names(customers), "customer_id", "left")
+    cols = ["transaction_id", "customer_id", "timestamp", "amount", "transaction_type", "country_code"]
+    if "received_at" in ledger.columns:
+        cols.append("received_at")
+    annotated = annotated.select(
+        *cols, "risk_level", "composite_risk_score", "suggested_action",
+        F.coalesce(F.col("customer_name"), F.col("customer_id")).alias("customer_name"),
+        pattern_label(pattern_code(policy)).alias("aml_pattern"),
+    )
+    return top_suspicious_transactions(annotated, k)

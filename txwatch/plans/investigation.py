@@ -240,3 +240,16 @@ def threshold_stress_test(spark: SparkSession, data_dir: str, lower_bound=None,
 def threshold_sweep(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The stress test for every scenario's band in one pass over the ledger."""
     return stress.threshold_sweep(read_ledger(spark, data_dir), read_table(spark, data_dir, "stress_scenarios"), policy)
+
+
+def structuring_evidence(spark: SparkSession, data_dir: str, days=None, start_date=None, end_date=None,
+                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The twenty most suspicious transactions of the structuring search's customers, from the same slice."""
+    from txwatch.operators.profiles import windowed_risk_profiles
+
+    ledger, customers = _ledger_and_customers(spark, data_dir)
+    part, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
+    listed = S.subject_list(
+        prof, customers, F.col("structuring_count") > 0, S.by_composite(), [], policy, fallback=True
+    )
+    return views.evidence_for(listed, part, prof, customers, policy, policy.evidence_size)

@@ -578,3 +578,17 @@ UNION ALL SELECT * FROM (SELECT 'jurisdiction', country_code, NULL::BIGINT, roun
   ORDER BY v DESC, country_code LIMIT 8)
 UNION ALL SELECT * FROM (SELECT 'top_customer', customer_id, n::BIGINT, v::DOUBLE FROM cust
   ORDER BY v DESC, customer_id LIMIT 5)"""
+
+STRUCTURING_EVIDENCE = _profiles(TRAILING_30) + f""",
+m AS (SELECT customer_id FROM prof WHERE structuring_count > 0),
+listed AS (SELECT customer_id FROM m
+           UNION ALL SELECT customer_id FROM (SELECT customer_id FROM prof WHERE NOT EXISTS (SELECT 1 FROM m)
+                                              ORDER BY composite_risk_score DESC, customer_id LIMIT 10)),
+tagged AS (SELECT *, {_LABEL} AS aml_pattern FROM (SELECT *, ({_PATTERN})::INT AS pattern_code FROM src)),
+ev AS (
+  SELECT t.transaction_id, t.customer_id, t.amount, t.received_at, p.composite_risk_score, p.risk_level, t.aml_pattern
+  FROM tagged t JOIN prof p USING (customer_id) WHERE t.customer_id IN (SELECT customer_id FROM listed)
+)
+SELECT (row_number() OVER (ORDER BY composite_risk_score DESC, amount DESC NULLS LAST, transaction_id, received_at))::INT
+    AS rank, transaction_id, customer_id, amount, composite_risk_score, risk_level, aml_pattern
+FROM ev ORDER BY rank LIMIT 20"""
