@@ -53,6 +53,10 @@ def materialize(df):
     """
     from pyspark import StorageLevel
 
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        # Cached first, so writing the checkpoint does not compute the rows again.
+        stable = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return stable
+    return cached
