@@ -74,6 +74,13 @@ def stratified_split(labelled: DataFrame, share: float, seed: int) -> DataFrame:
 
 def prepare_training_set(aligned: DataFrame, params: ModelParams, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Split, standardise with train-split statistics and weight positives by the class ratio."""
+    return prepare_with_scaling(aligned, params, features)[0]
+
+
+def prepare_with_scaling(
+    aligned: DataFrame, params: ModelParams, features: list[str] = MODEL_FEATURES
+) -> tuple[DataFrame, dict]:
+    """The prepared training set and the train-split mean and deviation per feature."""
     base = aligned.select(
         "customer_id", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]
     )
@@ -87,12 +94,14 @@ def prepare_training_set(aligned: DataFrame, params: ModelParams, features: list
     ).first()
     pos, neg = stats["pos"], stats["neg"]
     pos_weight = (neg / pos) if pos else 1.0
+    scaling = {c: [stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 0.0] for c in features}
     scaled = []
     for c in features:
         mean, sd = stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 0.0
         scaled.append((((F.col(c) - F.lit(mean)) / F.lit(sd)) if sd > 0 else F.lit(0.0)).alias(c))
     weight = F.when(F.col("label") == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0))
-    return split.select("customer_id", "label", "split", weight.alias("weight"), *scaled)
+    prepared = split.select("customer_id", "label", "split", weight.alias("weight"), *scaled)
+    return prepared, scaling
 
 
 def _assembler(features: list[str]) -> VectorAssembler:
@@ -266,8 +275,9 @@ def fit_risk_model(
     """Supervised with 10 or more positives, else isolation forest only."""
     features = features.persist()
     n_customers = features.count()
-    have_labels = labels.limit(1).count() > 0
-    n_positive = labels.where(F.col("label") == 1).count() if have_labels else 0
+    counts = labels.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("label") == 1, 1)).alias("pos")).first()
+    have_labels = counts["n"] > 0
+    n_positive = counts["pos"]
     forest = fit_isolation_forest(features, MODEL_FEATURES, params.forest_trees, params.forest_samples, params.seed)
     if fp is None:
         fp, _ = fingerprint(features, labels, params)
@@ -275,7 +285,8 @@ def fit_risk_model(
         reason = "no labels" if not have_labels else f"fewer than {MIN_POSITIVES} positives"
         return RiskModel("unsupervised", "isolation_forest", n_customers, n_positive,
                          fallback_reason=reason, fingerprint=fp, forest=forest)
-    prepared = prepare_training_set(align_labels(features, labels), params).persist()
+    prepared, scaling = prepare_with_scaling(align_labels(features, labels), params)
+    prepared = prepared.persist()
     train = prepared.where(F.col("split") == "train")
     test = prepared.where(F.col("split") == "test")
     if params.classifier == "gbt":
@@ -283,22 +294,10 @@ def fit_risk_model(
     else:
         clf, model_type = train_random_forest(train, params), "random_forest"
     metrics = evaluate_classifier(positive_probability(clf, test)).first()
-    scaling = _scaling_stats(align_labels(features, labels), prepared)
     return RiskModel("supervised", model_type, n_customers, n_positive, auc=metrics["auc"], f1=metrics["f1"],
                      fingerprint=fp, forest=forest, classifier=clf, scaling=scaling)
 
 
-def _scaling_stats(aligned: DataFrame, prepared: DataFrame) -> dict:
-    """Train-split mean and population deviation per feature (for scoring new rows)."""
-    train_ids = prepared.where(F.col("split") == "train").select("customer_id")
-    base = aligned.join(train_ids, "customer_id", "left_semi")
-    row = base.agg(
-        *[F.avg(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"m_{c}") for c in MODEL_FEATURES],
-        *[F.stddev_pop(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"s_{c}") for c in MODEL_FEATURES],
-    ).first()
-    return {c: [row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0] for c in MODEL_FEATURES}
-
-
 def hybrid_ml_score(model: RiskModel | None, features: DataFrame) -> DataFrame:
     """customer_id and ml_score (0..100, one decimal)."""
     if model is None or model.forest is None:
