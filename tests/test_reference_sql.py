@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import duck, normalise
@@ -36,3 +38,25 @@ def test_matches_reference_sql_medium(spark, medium_dir, name):
     got = _job(name)(spark, medium_dir).toPandas()
     want = duck(medium_dir).execute(reference_sql.statements()[name]).df()
     assert normalise(got).equals(normalise(want[list(got.columns)]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_features",
+        "risk_profiles",
+        "dedupe_ledger_versions",
+        "merge_upload_into_ledger",
+        "conform_ledger_upload",
+        "subject_dossier",
+        "ledger_eda",
+        "tag_transaction_pattern",
+    ],
+)
+def test_matches_reference_sql_on_dirty_rows(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no folder of dirty rows")
+    got = _job(name)(spark, odd).toPandas()
+    want = duck(odd).execute(reference_sql.statements()[name]).df()
+    assert normalise(got).equals(normalise(want[list(got.columns)]))
