@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -108,6 +109,21 @@ def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features_vec")
 
 
+ROWS_PER_TRAINING_PARTITION = 100000
+
+
+def _sized_for_training(df: DataFrame) -> DataFrame:
+    """About 100,000 rows per partition (at least one, at most 4 per core).
+
+    Boosting runs several jobs per round, so on a small training set the
+    per-task overhead of many near-empty partitions dominates.
+    """
+    rows = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(4 * cores, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
+    return df.repartition(parts)
+
+
 def train_boosted_classifier(train: DataFrame, params: ModelParams, features: list[str] = MODEL_FEATURES) -> PipelineModel:
     gbt = GBTClassifier(
         featuresCol="features_vec",
@@ -121,7 +137,7 @@ def train_boosted_classifier(train: DataFrame, params: ModelParams, features: li
         lossType="logistic",
         seed=params.seed,
     )
-    data = train.withColumn("label", F.col("label").cast("double"))
+    data = _sized_for_training(train.withColumn("label", F.col("label").cast("double"))).persist()
     return Pipeline(stages=[_assembler(features), gbt]).fit(data)
 
 
