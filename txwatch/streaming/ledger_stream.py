@@ -26,19 +26,24 @@ merged. The current view of an alert log is the latest entry per key.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.functions.expressions import money_sum
+from txwatch.functions.expressions import money_sum, ntz
 from txwatch.operators.cashout import mark_rapid_cashouts
 from txwatch.operators.profiles import risk_profiles
 from txwatch.policy import DEFAULT_POLICY, Policy
 from txwatch.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 
+# Largest number of affected customers filtered by a literal id list.
+LITERAL_CUSTOMERS = 10000
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -93,13 +98,19 @@ class LedgerStreamStore:
     def _upsert(self, spark, batch: DataFrame, current: DataFrame | None) -> None:
         target = self.path("current")
         if current is None:
-            batch.write.mode("overwrite").partitionBy("_bucket").parquet(target)
+            batch.repartition("_bucket").sortWithinPartitions("customer_id", "timestamp").write.mode(
+                "overwrite"
+            ).partitionBy("_bucket").parquet(target)
             return
         touched = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
         before = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
         merged = _max_merge(before.unionByName(batch))
         staging = self.path("_staging")
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+        # Files sorted by customer and time keep Parquet row-group ranges
+        # narrow, so alert recomputation can skip most of each bucket.
+        merged.repartition("_bucket").sortWithinPartitions("customer_id", "timestamp").write.mode(
+            "overwrite"
+        ).partitionBy("_bucket").parquet(staging)
         (
             spark.read.parquet(staging)
             .write.mode("overwrite")
@@ -109,6 +120,22 @@ class LedgerStreamStore:
         )
 
     # ----- alerts -------------------------------------------------------------
+    def _affected_rows(self, spark, customers: DataFrame, lo, hi) -> DataFrame:
+        """Current rows of the affected customers between ``lo`` and ``hi``.
+
+        When the affected customers are few (a checked count) their ids and
+        the time bounds become literal filters that reach the Parquet reader;
+        otherwise a semi-join selects them.
+        """
+        current = self.current_versions(spark)
+        if lo is not None and hi is not None:
+            current = current.where(F.col("timestamp").between(ntz(lo), ntz(hi)))
+        ids = customers.select("customer_id").distinct()
+        if ids.count() <= LITERAL_CUSTOMERS:
+            wanted = [r["customer_id"] for r in ids.collect()]
+            return current.where(F.col("customer_id").isin(wanted))
+        return current.join(ids, "customer_id", "left_semi")
+
     def _cashout_alerts(self, spark, changes: DataFrame, batch_id: int) -> None:
         gap = F.expr(f"INTERVAL '{int(self.policy.cashout_max_gap_seconds)}' SECOND")
         # Rows whose event status a change can alter: the changed rows and
@@ -116,7 +143,9 @@ class LedgerStreamStore:
         ranges = changes.groupBy("customer_id").agg(
             F.min("timestamp").alias("_lo"), (F.max("timestamp") + gap).alias("_hi")
         )
-        current = self.current_versions(spark)
+        bounds = ranges.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+        lo = None if bounds["lo"] is None else bounds["lo"] - dt.timedelta(seconds=self.policy.cashout_max_gap_seconds)
+        current = self._affected_rows(spark, ranges, lo, bounds["hi"])
         # Predecessors of rows in [lo, hi] that can count lie at most one gap before lo.
         rows = current.join(ranges, "customer_id").where(F.col("timestamp").between(F.col("_lo") - gap, F.col("_hi")))
         cols = ["transaction_id", "customer_id", "timestamp", "prev_transaction_id"]
@@ -148,7 +177,10 @@ class LedgerStreamStore:
     def _structuring_alerts(self, spark, changes: DataFrame, batch_id: int) -> None:
         p = self.policy
         keys = changes.select("customer_id", F.to_date("timestamp").alias("day")).distinct()
-        current = self.current_versions(spark)
+        span = changes.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        lo = None if span["lo"] is None else dt.datetime.combine(span["lo"].date(), dt.time())
+        hi = None if span["hi"] is None else dt.datetime.combine(span["hi"].date(), dt.time.max)
+        current = self._affected_rows(spark, keys, lo, hi)
         band = F.col("amount").between(p.tag_band_low, p.tag_band_high)
         counts = (
             current.withColumn("day", F.to_date("timestamp"))
