@@ -47,6 +47,7 @@ def round_half_up(col: Column, digits: int) -> Column:
 
 
 def high_risk(policy: Policy, col: str = "country_code") -> Column:
+    """True for a country code in the high-risk set (exact match)."""
     return F.col(col).isin(*policy.high_risk_countries)
 
 
@@ -74,6 +75,7 @@ def pattern_code(policy: Policy) -> Column:
 
 
 def pattern_label(code: Column) -> Column:
+    """The label text of a pattern number (the offshore label names the country)."""
     offshore_prefix, offshore_suffix = PATTERN_OFFSHORE.split("{code}")
     return (
         F.when(code == 1, F.lit(PATTERN_STRUCTURING))
@@ -85,6 +87,7 @@ def pattern_label(code: Column) -> Column:
 
 
 def action_for(level: Column) -> Column:
+    """The recommended action of a tier."""
     out = None
     for tier, text in ACTIONS.items():
         out = F.when(level == tier, F.lit(text)) if out is None else out.when(level == tier, F.lit(text))

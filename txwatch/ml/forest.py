@@ -147,6 +147,7 @@ def _hash_key(seed: int, tree: F.Column) -> F.Column:
 def fit_isolation_forest(
     features_df: DataFrame, features: list[str], n_trees: int = 100, max_samples: int = 256, seed: int = 42
 ) -> IsolationForestModel:
+    """Fit ``n_trees`` isolation trees on ``features`` of the feature table."""
     x = feature_matrix(features_df, features).persist()
     n = x.count()
     m = min(max_samples, n)

@@ -125,6 +125,7 @@ def _sized_for_training(df: DataFrame) -> DataFrame:
 
 
 def train_boosted_classifier(train: DataFrame, params: ModelParams, features: list[str] = MODEL_FEATURES) -> PipelineModel:
+    """Gradient-boosted trees on the weighted training split."""
     gbt = GBTClassifier(
         featuresCol="features_vec",
         labelCol="label",
@@ -350,5 +351,6 @@ def model_note(model: RiskModel | None, top_n: int = 3) -> str | None:
 
 
 def model_exists(spark, path: str) -> bool:
+    """Whether a saved model is stored under ``path``."""
     return _read_text(spark, f"{path.rstrip('/')}/model.json") is not None
 

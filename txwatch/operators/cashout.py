@@ -24,6 +24,7 @@ from txwatch.policy import Policy
 
 
 def order_columns(ledger: DataFrame) -> list[str]:
+    """The history order present in ``ledger``: timestamp, transaction_id, received_at."""
     return [c for c in ("timestamp", "transaction_id", "received_at") if c in ledger.columns]
 
 

@@ -54,6 +54,7 @@ def band_limits(ledger: DataFrame, policy: Policy) -> tuple[float, float] | None
 
 
 def in_band(band: tuple[float, float] | None):
+    """True for amounts inside ``band`` (inclusive); always false without a band."""
     if band is None:
         return F.lit(False)
     return F.col("amount").between(F.lit(band[0]), F.lit(band[1]))
@@ -107,6 +108,7 @@ def customer_features(ledger: DataFrame, policy: Policy, band=None) -> DataFrame
 
 
 def customer_amount_stats(ledger: DataFrame) -> DataFrame:
+    """Per customer: row count, exact volume, mean, sample deviation (0 below two amounts) and maximum."""
     return ledger.groupBy("customer_id").agg(
         F.count("transaction_id").alias("total_tx_count"),
         money_sum(F.col("amount")).alias("total_tx_volume"),
@@ -117,6 +119,7 @@ def customer_amount_stats(ledger: DataFrame) -> DataFrame:
 
 
 def structuring_features(ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Per customer: rows in the adaptive structuring band and their share of the customer's rows."""
     band = band_limits(ledger, policy)
     agg = ledger.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count(F.when(in_band(band), F.lit(1))).alias("structuring_count")
@@ -129,11 +132,13 @@ def structuring_features(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 
 def rapid_cashout_counts(ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Per customer: number of rapid cash-out withdrawals (0 if none)."""
     rows = mark_rapid_cashouts(ledger, policy)
     return rows.groupBy("customer_id").agg(F.sum("cashout_event").cast("long").alias("rapid_cashout_count"))
 
 
 def high_risk_exposure(ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Per customer: count and exact volume of rows in high-risk jurisdictions."""
     hr = high_risk(policy)
     return ledger.groupBy("customer_id").agg(
         F.count(F.when(hr, F.lit(1))).alias("high_risk_country_tx_count"),
@@ -142,6 +147,7 @@ def high_risk_exposure(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 
 def distinct_counterparties(ledger: DataFrame) -> DataFrame:
+    """Per customer: distinct non-null destination accounts."""
     return ledger.groupBy("customer_id").agg(
         F.count_distinct("destination_account").alias("distinct_destination_accounts")
     )

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txwatch.functions.expressions import money_sum, money_sum_nullable, pattern_code, pattern_label, round_half_up
+from txwatch.functions.expressions import money_sum_nullable, pattern_code, pattern_label, round_half_up
 from txwatch.functions.ranking import top_k
 from txwatch.operators.profiles import first_names
 from txwatch.policy import Policy
 
 
 def ledger_summary(ledger: DataFrame) -> DataFrame:
+    """One row: row count, volume, mean, max and min amount (2 decimals, half up), distinct customers."""
     amount = F.col("amount")
     return ledger.agg(
         F.count(F.lit(1)).alias("total_transactions"),
@@ -62,6 +63,7 @@ def sync_risk_rating(customers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def ledger_distributions(ledger: DataFrame, synced: DataFrame) -> DataFrame:
+    """(dimension, value, count) rows by transaction type, channel and synced risk rating."""
     by_type = (
         ledger.where(F.col("transaction_type").isNotNull())
         .groupBy(F.col("transaction_type").alias("value"))
@@ -84,6 +86,7 @@ def ledger_distributions(ledger: DataFrame, synced: DataFrame) -> DataFrame:
 
 
 def top_jurisdictions(ledger: DataFrame, k: int = 8) -> DataFrame:
+    """The ``k`` countries with the largest exact volume (ties by code), volume rounded to cents."""
     volumes = (
         ledger.where(F.col("country_code").isNotNull())
         .groupBy("country_code")
@@ -95,6 +98,7 @@ def top_jurisdictions(ledger: DataFrame, k: int = 8) -> DataFrame:
 
 
 def top_volume_customers(ledger: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` customers with the largest exact volume (ties by id), with their row counts."""
     totals = ledger.groupBy("customer_id").agg(
         F.coalesce(F.sum(F.col("amount").cast("decimal(28,8)")), F.lit(0).cast("decimal(38,8)")).alias("_t"),
         F.count(F.lit(1)).alias("tx_count"),
@@ -138,6 +142,7 @@ def ledger_eda(ledger: DataFrame, synced: DataFrame) -> DataFrame:
 
 
 def tag_transaction_pattern(ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Every ledger row with the number and label of its first matching pattern."""
     code = pattern_code(policy)
     return ledger.withColumn("pattern_code", code.cast("int")).withColumn(
         "aml_pattern", pattern_label(F.col("pattern_code"))
@@ -165,6 +170,7 @@ def annotate_transactions(ledger: DataFrame, profiles: DataFrame, customers: Dat
 
 
 def top_suspicious_transactions(annotated: DataFrame, k: int = 20) -> DataFrame:
+    """The first ``k`` annotated rows by composite, then amount, numbered from 1."""
     order = [
         F.col("composite_risk_score").desc(),
         F.col("amount").desc_nulls_last(),
@@ -195,9 +201,6 @@ def sanitize_records(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def money_total(df: DataFrame, column: str = "amount") -> DataFrame:
-    return df.agg(money_sum(F.col(column)).alias(column))
-
 
 def derive_customers(ledger: DataFrame) -> DataFrame:
     """A customer table from the ledger's distinct ids when no master is supplied.

@@ -81,6 +81,7 @@ def with_ml_score(features: DataFrame, ml_score) -> DataFrame:
 
 
 def composite_risk_score(flagged: DataFrame, policy: Policy) -> DataFrame:
+    """Add the composite score (0 to 100, one decimal, halves rounded up)."""
     return flagged.withColumn("composite_risk_score", (composite_tenths(policy) / F.lit(10.0)).cast("double"))
 
 
@@ -91,6 +92,7 @@ def tier_thresholds(scored: DataFrame, policy: Policy) -> tuple[float | None, fl
 
 
 def classify_risk(scored: DataFrame, policy: Policy, p40: float | None, p75: float | None) -> DataFrame:
+    """Add the tier (HIGH, MEDIUM, LOW) and the recommended action from the cut-offs."""
     score = F.col("composite_risk_score")
     high = F.col("rule_hits_count") >= policy.high_min_hits
     if p75 is not None:

@@ -57,6 +57,7 @@ def subject_list(
 
 
 def flagged_or_top_k(profiles: DataFrame, predicate: Column, policy: Policy) -> DataFrame:
+    """Profiles matching ``predicate`` ranked by composite, or the top ten flagged as fallback."""
     matches = profiles.where(predicate)
     used_fallback = False
     if matches.limit(1).count() == 0:
@@ -68,6 +69,7 @@ def flagged_or_top_k(profiles: DataFrame, predicate: Column, policy: Policy) ->
 
 
 def structuring_search(ledger, customers, policy, days=None, start_date=None, end_date=None):
+    """Windowed: customers with structuring in the slice, highest composite first."""
     _, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     return subject_list(
         prof, customers, F.col("structuring_count") > 0, by_composite(), ["structuring_count"], policy, fallback=True
@@ -75,6 +77,7 @@ def structuring_search(ledger, customers, policy, days=None, start_date=None, en
 
 
 def velocity_search(ledger, customers, policy, days=None, start_date=None, end_date=None):
+    """Windowed: customers with a rapid cash-out in the slice, highest composite first."""
     _, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     return subject_list(
         prof, customers, F.col("rapid_cashout_count") > 0, by_composite(), ["rapid_cashout_count"], policy, fallback=True
@@ -89,6 +92,7 @@ def _with_matches(prof: DataFrame, per_customer: DataFrame) -> DataFrame:
 def large_amount_search(
     ledger, customers, policy, days=None, start_date=None, end_date=None, min_amount=None, max_amount=None
 ):
+    """Windowed: customers with a row at or above ``min_amount`` (default the slice's p95), by volume."""
     part, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     if min_amount is None:
         (min_amount,) = exact_quantiles(part, "amount", [policy.large_amount_quantile])
@@ -110,6 +114,7 @@ def large_amount_search(
 
 
 def jurisdiction_search(ledger, customers, policy, days=None):
+    """Trailing window: customers with high-risk jurisdiction rows, by high-risk volume."""
     _, prof = windowed_risk_profiles(ledger, policy, days)
     order = [F.col("high_risk_country_volume").desc(), F.col("customer_id").asc()]
     return subject_list(
@@ -123,6 +128,7 @@ def jurisdiction_search(ledger, customers, policy, days=None):
 
 
 def country_search(ledger, customers, policy, country_code: str, days=None):
+    """Trailing window: customers with rows in one country, with their count and volume there."""
     part, prof = windowed_risk_profiles(ledger, policy, days)
     code = (country_code or "").upper()
     rows = (
@@ -142,6 +148,7 @@ def country_search(ledger, customers, policy, country_code: str, days=None):
 
 
 def transaction_type_search(ledger, customers, policy, transaction_type: str = "Wire", profiles=None):
+    """Customers with rows of one type (case-insensitive), by volume, with the type's totals."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     match = ledger.where(F.lower(F.col("transaction_type")) == F.lit((transaction_type or "").lower()))
     per_customer = match.groupBy("customer_id").agg(
@@ -170,6 +177,7 @@ def transaction_type_search(ledger, customers, policy, transaction_type: str = "
 
 
 def repeated_below_threshold(ledger, customers, policy, max_amount: float, min_count: int = 5, profiles=None):
+    """Customers with at least ``min_count`` rows strictly below ``max_amount``, by volume."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     below = (
         ledger.where(F.col("amount") < F.lit(max_amount))
@@ -184,6 +192,7 @@ def repeated_below_threshold(ledger, customers, policy, max_amount: float, min_c
 
 
 def frequent_transactors(ledger, customers, policy, n: int = 5, profiles=None):
+    """Customers with many structuring rows, or many rows of moderate mean size, by volume."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     top = ledger.agg(F.max("amount").alias("m")).first()["m"]
     moderate = (F.col("total_tx_count") >= n) & (
@@ -195,16 +204,19 @@ def frequent_transactors(ledger, customers, policy, n: int = 5, profiles=None):
 
 
 def risk_level_filter(ledger, customers, policy, risk_level: str = "HIGH", profiles=None):
+    """All customers of one tier, highest composite first."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     return subject_list(prof, customers, F.col("risk_level") == F.lit((risk_level or "").upper()), by_composite(), [], policy)
 
 
 def suspicious_subjects(ledger, customers, policy, profiles=None):
+    """HIGH and MEDIUM customers, highest composite first."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     return subject_list(prof, customers, F.col("risk_level").isin("HIGH", "MEDIUM"), by_composite(), [], policy)
 
 
 def score_range_filter(ledger, customers, policy, min_score=None, max_score=None, profiles=None):
+    """Customers whose composite lies within the given inclusive bounds."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     pred = F.lit(True)
     if min_score is not None:
@@ -215,6 +227,7 @@ def score_range_filter(ledger, customers, policy, min_score=None, max_score=None
 
 
 def daily_monitoring(ledger, customers, policy, days=1):
+    """HIGH and MEDIUM customers of the last ``days`` slice, with tier counts and slice totals."""
     part, prof = windowed_risk_profiles(ledger, policy, days)
     tiers = prof.agg(
         F.count(F.when(F.col("risk_level") == "HIGH", 1)).alias("high_count"),
@@ -234,6 +247,7 @@ def daily_monitoring(ledger, customers, policy, days=1):
 
 
 def cash_activity_search(ledger, customers, policy, days=None, start_date=None, end_date=None):
+    """Windowed: cash-type rows, structuring or rapid cash-outs, by structuring count."""
     part, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     cash = (
         part.where(F.lower(F.col("transaction_type")).contains("cash"))
@@ -251,6 +265,7 @@ def cash_activity_search(ledger, customers, policy, days=None, start_date=None,
 
 
 def escalation_queue(ledger, customers, policy, customer_id: str | None = None, profiles=None):
+    """HIGH customers queued for a SAR, or the decision for one named customer."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     if customer_id is None:
         out = subject_list(prof, customers, F.col("risk_level") == "HIGH", by_composite(), ["recommended_action"], policy)
@@ -276,6 +291,7 @@ def escalation_queue(ledger, customers, policy, customer_id: str | None = None,
 
 
 def risk_population_summary(profiles: DataFrame) -> DataFrame:
+    """Count and percentage of customers per tier; always three rows."""
     spark = profiles.sparkSession
     row = profiles.agg(
         *[F.count(F.when(F.col("risk_level") == t, 1)).alias(t) for t in ("HIGH", "MEDIUM", "LOW")],
@@ -291,6 +307,7 @@ def risk_population_summary(profiles: DataFrame) -> DataFrame:
 
 
 def top_risk_subjects(profiles: DataFrame, customers: DataFrame, k: int = 10, lowest: bool = False) -> DataFrame:
+    """The ``k`` highest (or lowest) composites with their names, numbered from 1."""
     order = (
         [F.col("composite_risk_score").asc(), F.col("customer_id").asc()] if lowest else by_composite()
     )
@@ -302,6 +319,7 @@ def top_risk_subjects(profiles: DataFrame, customers: DataFrame, k: int = 10, lo
 def customers_with_activity(
     ledger: DataFrame, profiles: DataFrame, transaction_type=None, min_amount=None, country_code=None
 ) -> DataFrame:
+    """Profiles of customers with a row meeting every given condition, with match totals."""
     cond = F.lit(True)
     if transaction_type is not None:
         cond = cond & (F.lower(F.col("transaction_type")) == F.lit(transaction_type.lower()))

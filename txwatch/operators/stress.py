@@ -40,6 +40,7 @@ def _flag_counts(ledger: DataFrame, bands: list[tuple], policy: Policy, with_bas
 
 
 def threshold_stress_test(ledger: DataFrame, policy: Policy, lower_bound=None, upper_bound=None) -> DataFrame:
+    """Customers flagged under a given band against today's adaptive band, with a sentence."""
     lower = policy.stress_lower if lower_bound is None else float(lower_bound)
     upper = policy.stress_upper if upper_bound is None else float(upper_bound)
     baseline, new = _flag_counts(ledger, [(lower, upper)], policy, with_baseline=True)

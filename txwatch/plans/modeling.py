@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from txwatch.ml import forest as iforest
 from txwatch.ml import model as M
 from txwatch.operators import features as feat
-from txwatch.operators.profiles import first_names
 from txwatch.operators.scoring import score_features
 from txwatch.policy import DEFAULT_POLICY, Policy
 from txwatch.sources.tables import read_customers, read_ledger
@@ -210,9 +209,6 @@ def behavior_anomaly_ranking(spark: SparkSession, data_dir: str, customer_id: st
     return ranked.select(*cols, "rank")
 
 
-def names_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_names(read_customers(spark, data_dir))
-
 
 def refresh_ledger(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                    with_customers: bool = True, params: M.ModelParams = M.ModelParams(),

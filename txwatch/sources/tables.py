@@ -45,10 +45,12 @@ CUSTOMER_COLUMNS = [f.name for f in CUSTOMER_SCHEMA.fields]
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a data folder as stored."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
