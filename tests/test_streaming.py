@@ -24,6 +24,19 @@ def _row(tid, cust, minutes, amount, kind, received_minutes):
     return (tid, cust, ts, amount, kind, "Branch", "ACC-1", "US", 0, T0 + dt.timedelta(minutes=received_minutes))
 
 
+def test_correction_that_moves_a_row_to_another_day(spark):
+    # Made-up rows: the only row of 1 March is corrected to 3 March.
+    root = tempfile.mkdtemp(prefix="txwatch-move-")
+    store = LedgerStreamStore(root=f"{root}/store", buckets=2)
+    first = [_row("M1", "M", 0, 10.0, "Deposit", 1), _row("M2", "M", 2 * 24 * 60, 20.0, "Deposit", 2)]
+    moved = [_row("M1", "M", 2 * 24 * 60 + 5, 11.0, "Deposit", 10)]
+    for i, batch in enumerate([first, moved]):
+        spark.createDataFrame(batch, LEDGER_SCHEMA).write.parquet(f"{root}/feed/{i:03d}")
+        start(ledger_feed(spark, f"{root}/feed/*"), store, f"{root}/ckpt").awaitTermination()
+    rows = sorted((r["transaction_id"], r["amount"]) for r in store.current_versions(spark).collect())
+    assert rows == [("M1", 11.0), ("M2", 20.0)]
+
+
 BATCHES = [
     [_row("A1", "A", 0, 9100.0, "Deposit", 1), _row("A2", "A", 30, 9200.0, "Payment", 2),
      _row("B1", "B", 0, 500.0, "Deposit", 1)],

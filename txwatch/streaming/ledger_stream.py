@@ -5,16 +5,20 @@ corrections that repeat a transaction_id with a later ``received_at``. A
 streaming query reads the feed folder and hands each micro-batch to
 ``LedgerStreamStore.process_batch`` (``foreachBatch``), which
 
-1. records the batch's change set (new versions and the versions they
+1. keeps the batch rows that are at least as new as the stored version of
+   their transaction (a transaction-id index, bucketed by hash, holds the
+   latest received_at and event day of every transaction);
+2. records the batch's change set (new versions and the versions they
    replace) under ``changes/batch_id=N``;
-2. upserts the batch into the current-version table, bucketed by a hash of
-   transaction_id so only the buckets a batch touches are rewritten; the
-   merge keeps the row with the latest ``received_at``, so applying a batch
+3. upserts the current-version table, which is partitioned by event day:
+   only the days the batch's rows enter or leave are rewritten (an emptied
+   day keeps one placeholder row without an id), then the touched index
+   buckets; merging keeps the latest ``received_at``, so applying a batch
    twice changes nothing;
-3. recomputes the alerts the change set can affect and appends the
-   differences (raised or retracted) to an alert log under
-   ``<alerts>/batch_id=N``;
-4. optionally rescores the whole population's tiers (they depend on
+4. recomputes the alerts the change set can affect, reading only the days
+   and customers concerned, and appends the differences (raised or
+   retracted) to an alert log under ``<alerts>/batch_id=N``;
+5. optionally rescores the whole population's tiers (they depend on
    population quantiles) and replaces the tier table.
 
 Every write of a batch replaces that batch's own output, and the change set
@@ -79,45 +83,81 @@ class LedgerStreamStore:
 
     def current_versions(self, spark: SparkSession) -> DataFrame | None:
         df = _read(spark, self.path("current"))
-        return None if df is None else df.drop("_bucket")
+        if df is None:
+            return None
+        # Rows without an id only keep an emptied day's folder replaced.
+        return df.where(F.col("transaction_id").isNotNull()).drop("_day")
+
+    def _winners(self, spark, batch: DataFrame) -> DataFrame:
+        """Batch rows at least as new as the stored version, with the day of that version (``_old_day``)."""
+        index = _read(spark, self.path("index"))
+        if index is None:
+            return batch.withColumn("_old_day", F.lit(None).cast("date")).withColumn("_known", F.lit(False))
+        touched = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
+        prior = index.where(F.col("_bucket").isin(touched)).select(
+            "transaction_id", F.col("_day").alias("_old_day"), F.col("received_at").alias("_old_r")
+        )
+        joined = batch.join(prior, "transaction_id", "left")
+        # ">=" keeps a replayed batch's rows, so replaying it repeats the same writes.
+        return (
+            joined.where(F.col("_old_r").isNull() | (F.col("received_at") >= F.col("_old_r")))
+            .withColumn("_known", F.col("_old_r").isNotNull())
+            .drop("_old_r")
+        )
 
-    def _change_set(self, spark, batch: DataFrame, batch_id: int, current: DataFrame | None) -> DataFrame:
+    def _change_set(self, spark, winners: DataFrame, batch_id: int) -> DataFrame:
+        """New versions and the versions they replace (customer, time), recorded once per batch."""
         path = self.path(f"changes/batch_id={batch_id}")
         done = _read(spark, path)
         if done is not None:
             return done
-        new = batch.select("transaction_id", "customer_id", "timestamp")
+        new = winners.select("transaction_id", "customer_id", "timestamp")
+        current = _read(spark, self.path("current"))
+        replaced = winners.where(F.col("_known"))
         if current is not None:
-            old = current.join(batch.select("transaction_id"), "transaction_id", "left_semi").select(
-                "transaction_id", "customer_id", "timestamp"
+            old_days = [r["_old_day"] for r in replaced.select("_old_day").distinct().collect()]
+            old = (
+                current.where(_day_filter(old_days))
+                .join(replaced.select("transaction_id"), "transaction_id", "left_semi")
+                .select("transaction_id", "customer_id", "timestamp")
             )
             new = new.unionByName(old)
         new.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    def _upsert(self, spark, batch: DataFrame, current: DataFrame | None) -> None:
-        target = self.path("current")
-        if current is None:
-            batch.repartition("_bucket").sortWithinPartitions("customer_id", "timestamp").write.mode(
-                "overwrite"
-            ).partitionBy("_bucket").parquet(target)
-            return
-        touched = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
-        before = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
-        merged = _max_merge(before.unionByName(batch))
-        staging = self.path("_staging")
-        # Files sorted by customer and time keep Parquet row-group ranges
-        # narrow, so alert recomputation can skip most of each bucket.
-        merged.repartition("_bucket").sortWithinPartitions("customer_id", "timestamp").write.mode(
-            "overwrite"
-        ).partitionBy("_bucket").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(target)
-        )
+    def _upsert(self, spark, winners: DataFrame) -> None:
+        """Rewrite the event days the winners leave or enter, then their index buckets."""
+        days = [
+            r["d"]
+            for r in winners.select(F.col("_day").alias("d"))
+            .unionByName(winners.where(F.col("_known")).select(F.col("_old_day").alias("d")))
+            .distinct()
+            .collect()
+        ]
+        rows = winners.select(*LEDGER_COLUMNS, "_day")
+        current = _read(spark, self.path("current"))
+        if current is not None:
+            kept = (
+                current.where(_day_filter(days) & F.col("transaction_id").isNotNull())
+                .join(winners.select("transaction_id"), "transaction_id", "left_anti")
+            )
+            rows = kept.select(*LEDGER_COLUMNS, "_day").unionByName(rows)
+        present = {r["_day"] for r in rows.select("_day").distinct().collect()}
+        emptied = [(d,) for d in days if d not in present]
+        if emptied:
+            # A placeholder row per emptied day, so overwriting replaces its folder too.
+            holder = spark.createDataFrame(emptied, "_day date")
+            for field in LEDGER_SCHEMA.fields:
+                holder = holder.withColumn(field.name, F.lit(None).cast(field.dataType))
+            rows = rows.unionByName(holder.select(*LEDGER_COLUMNS, "_day"))
+        _replace_partitions(spark, rows, "_day", self.path("_staging/current"), self.path("current"),
+                            order=["customer_id", "timestamp"])
+        index = _read(spark, self.path("index"))
+        entries = winners.select("transaction_id", "_day", "received_at", "_bucket")
+        if index is not None:
+            touched = [r["_bucket"] for r in winners.select("_bucket").distinct().collect()]
+            entries = _max_merge(index.where(F.col("_bucket").isin(touched)).unionByName(entries))
+        _replace_partitions(spark, entries, "_bucket", self.path("_staging/index"), self.path("index"))
 
     # ----- alerts -------------------------------------------------------------
     def _affected_rows(self, spark, customers: DataFrame, lo, hi) -> DataFrame:
@@ -127,9 +167,14 @@ class LedgerStreamStore:
         the time bounds become literal filters that reach the Parquet reader;
         otherwise a semi-join selects them.
         """
-        current = self.current_versions(spark)
+        current = _read(spark, self.path("current")).where(F.col("transaction_id").isNotNull())
         if lo is not None and hi is not None:
-            current = current.where(F.col("timestamp").between(ntz(lo), ntz(hi)))
+            # The day bounds prune whole folders; the time bounds reach the row groups.
+            current = current.where(
+                F.col("_day").between(F.lit(lo.date()), F.lit(hi.date()))
+                & F.col("timestamp").between(ntz(lo), ntz(hi))
+            )
+        current = current.drop("_day")
         ids = customers.select("customer_id").distinct()
         if ids.count() <= LITERAL_CUSTOMERS:
             wanted = [r["customer_id"] for r in ids.collect()]
@@ -229,22 +274,22 @@ class LedgerStreamStore:
     # ----- the foreachBatch entry point ------------------------------------------
     def process_batch(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch = _max_merge(
-            batch_df.select(*LEDGER_COLUMNS).withColumn("_bucket", self._bucket())
-        ).persist()
-        if batch.limit(1).count() == 0:
-            batch.unpersist()
+        batch = _max_merge(batch_df.select(*LEDGER_COLUMNS)).select(
+            *LEDGER_COLUMNS, F.to_date("timestamp").alias("_day"), self._bucket().alias("_bucket")
+        )
+        winners = self._winners(spark, batch).persist()
+        if winners.limit(1).count() == 0:
+            winners.unpersist()
             return
-        current = _read(spark, self.path("current"))
-        changes = self._change_set(spark, batch, batch_id, current)
-        self._upsert(spark, batch, current)
+        changes = self._change_set(spark, winners, batch_id)
+        self._upsert(spark, winners)
         if self.cashout_alerts:
             self._cashout_alerts(spark, changes, batch_id)
         if self.structuring_alerts:
             self._structuring_alerts(spark, changes, batch_id)
         if self.tiers:
             self._tiers(spark, batch_id)
-        batch.unpersist()
+        winners.unpersist()
 
     # ----- reading the results -----------------------------------------------
     def current_cashout_alerts(self, spark: SparkSession) -> DataFrame:
@@ -269,6 +314,34 @@ class LedgerStreamStore:
         return _read(spark, self.path("tiers"))
 
 
+def _day_filter(days: list) -> F.Column:
+    """Rows of the given event days (a null day is the folder of rows without a time)."""
+    known = [d for d in days if d is not None]
+    cond = F.col("_day").isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col("_day").isNull()
+    return cond
+
+
+def _replace_partitions(spark, rows: DataFrame, column: str, staging: str, target: str, order=None) -> None:
+    """Replace the ``column`` partitions of ``target`` that ``rows`` holds.
+
+    The rows are written to ``staging`` first, because they are computed
+    from the partitions being replaced.
+    """
+    staged = rows.repartition(column)
+    if order:
+        staged = staged.sortWithinPartitions(*order)
+    staged.write.mode("overwrite").partitionBy(column).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(target)
+    )
+
+
 def _max_merge(df: DataFrame) -> DataFrame:
     """Keep the row with the latest received_at per transaction_id (idempotent)."""
     others = [c for c in df.columns if c != "transaction_id"]
