@@ -25,3 +25,13 @@ def test_scoring_job_writes_and_reuses(spark, small_dir):
     report = json.loads(spark.read.text(f"{out}/model_report").first()["value"])
     assert report["reused"] is True
     assert {r["customer_id"]: r["ml_score"] for r in again.collect()} == before
+
+
+def test_command_line(spark, small_dir, capsys):
+    from txwatch.cli import main
+
+    out = tempfile.mkdtemp(prefix="txwatch-cli-")
+    assert main(["run", "ledger_summary", small_dir, "--out", f"{out}/summary"]) == 0
+    assert spark.read.parquet(f"{out}/summary").count() == 1
+    assert main(["run", "top_jurisdictions", small_dir, "--show", "3"]) == 0
+    assert "country_code" in capsys.readouterr().out
