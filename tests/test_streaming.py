@@ -65,3 +65,44 @@ def test_stream_matches_batch(spark):
     assert alerts == batch_alerts == {"A2": "A1", "B2": "B0"}
     days = {(r["customer_id"], r["band_count"]) for r in store.current_structuring_alerts(spark).collect()}
     assert days == {("A", 3)}
+
+
+def test_random_feed_converges_to_batch_results(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    # A made-up feed: deposits in the structuring band, wires and withdrawals
+    # minutes apart, and corrections that change type, amount or day.
+    rnd = random.Random(11)
+    rows, received = [], 0
+    for i in range(160):
+        received += rnd.randint(1, 30)
+        cust = rnd.choice("PQRS")
+        minutes = rnd.randint(0, 5 * 24 * 60)
+        kind = rnd.choice(["Deposit", "Wire", "Withdrawal", "Withdrawal", "Payment"])
+        amount = rnd.choice([9100.0, 9500.0, 9980.0, 120.0, 50000.0])
+        rows.append(_row(f"R{i:03d}", cust, minutes, amount, kind, received))
+    for _ in range(40):
+        received += rnd.randint(1, 30)
+        base = rnd.choice(rows)
+        minutes = int((base[2] - T0).total_seconds() // 60) + rnd.choice([0, 5, 24 * 60])
+        rows.append(_row(base[0], base[1], minutes, rnd.choice([9200.0, 10.0]), rnd.choice(["Deposit", "Withdrawal"]), received))
+    rows.sort(key=lambda r: r[9])
+    batches = [rows[i:i + 50] for i in range(0, len(rows), 50)]
+    root = tempfile.mkdtemp(prefix="txwatch-random-")
+    store = LedgerStreamStore(root=f"{root}/store", buckets=3, cashout_alerts=True, structuring_alerts=True)
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, LEDGER_SCHEMA).write.parquet(f"{root}/feed/{i:03d}")
+        start(ledger_feed(spark, f"{root}/feed/*"), store, f"{root}/ckpt").awaitTermination()
+    current = dedupe_ledger_versions(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    got = sorted(tuple(r) for r in store.current_versions(spark).select("transaction_id", "timestamp", "amount").collect())
+    want = sorted(tuple(r) for r in current.select("transaction_id", "timestamp", "amount").collect())
+    assert got == want
+    alerts = {(r[0], r[1]) for r in store.current_cashout_alerts(spark).select("transaction_id", "prev_transaction_id").collect()}
+    batch_alerts = {(r[0], r[1]) for r in rapid_cashout_events(current, DEFAULT_POLICY).select("transaction_id", "prev_transaction_id").collect()}
+    assert alerts == batch_alerts
+    band = current.where(F.col("amount").between(9000, 9990)).groupBy("customer_id", F.to_date("timestamp").alias("day"))
+    want_days = {(r[0], r[1], r[2]) for r in band.count().where("count >= 3").collect()}
+    got_days = {(r[0], r[1], r[2]) for r in store.current_structuring_alerts(spark).select("customer_id", "day", "band_count").collect()}
+    assert got_days == want_days
