@@ -592,3 +592,21 @@ ev AS (
 SELECT (row_number() OVER (ORDER BY composite_risk_score DESC, amount DESC NULLS LAST, transaction_id, received_at))::INT
     AS rank, transaction_id, customer_id, amount, composite_risk_score, risk_level, aml_pattern
 FROM ev ORDER BY rank LIMIT 20"""
+
+NORMALIZE_PAYSIM = """
+SELECT "nameOrig" AS customer_id, TIMESTAMP '2026-06-01 00:00:00' + step * INTERVAL 1 HOUR AS timestamp,
+  amount, type AS transaction_type, NULL::VARCHAR AS channel, "nameDest" AS destination_account,
+  NULL::VARCHAR AS country_code, "isFraud"::INT AS is_laundering
+FROM mobile_money_feed"""
+
+NORMALIZE_IBM = r"""
+SELECT from_account AS customer_id,
+  CASE WHEN regexp_matches(timestamp, '^\d{4}/\d{2}/\d{2} \d{2}:\d{2}$')
+       THEN try_strptime(timestamp, '%Y/%m/%d %H:%M') END AS timestamp,
+  coalesce(CASE WHEN regexp_matches(trim(amount_paid), '^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+                THEN try_cast(trim(amount_paid) AS DOUBLE) END, 0.0) AS amount,
+  payment_format AS transaction_type, NULL::VARCHAR AS channel, to_account AS destination_account,
+  NULL::VARCHAR AS country_code, is_laundering::INT AS is_laundering
+FROM bank_wire_feed"""
+
+PARTIAL = PARTIAL | {"normalize_paysim", "normalize_ibm"}
