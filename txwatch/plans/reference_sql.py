@@ -610,3 +610,20 @@ SELECT from_account AS customer_id,
 FROM bank_wire_feed"""
 
 PARTIAL = PARTIAL | {"normalize_paysim", "normalize_ibm"}
+
+UNION_SOURCES = (
+    """
+SELECT customer_id, timestamp, amount, transaction_type, channel, destination_account, country_code, is_laundering,
+  'ledger' AS source
+FROM txn_ledger
+UNION ALL
+SELECT *, 'mobile' FROM ("""
+    + NORMALIZE_PAYSIM
+    + """)
+UNION ALL
+SELECT *, 'wire' FROM ("""
+    + NORMALIZE_IBM
+    + ")"
+)
+
+PARTIAL = PARTIAL | {"union_sources"}
