@@ -627,3 +627,9 @@ SELECT *, 'wire' FROM ("""
 )
 
 PARTIAL = PARTIAL | {"union_sources"}
+
+INGEST_FOREIGN_FEEDS = (
+    "SELECT *, 'mobile' AS source FROM (" + NORMALIZE_PAYSIM + ")\nUNION ALL\nSELECT *, 'wire' FROM (" + NORMALIZE_IBM + ")"
+)
+
+PARTIAL = PARTIAL | {"ingest_foreign_feeds"}
