@@ -185,7 +185,8 @@ def _export(spark: SparkSession, data_dir: str, fmt: str, output_dir: str | None
             df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
             written = spark.read.option("header", True).csv(path).count()
         else:
-            df.write.mode("overwrite").json(path)
+            # ISO timestamps with all six fraction digits, so reading back loses nothing.
+            df.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
             written = spark.read.json(path).count()
         counts.append((name, written))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
