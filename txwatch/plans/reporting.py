@@ -182,7 +182,14 @@ def _export(spark: SparkSession, data_dir: str, fmt: str, output_dir: str | None
     for name, df in tables.items():
         path = f"{root}/{name}"
         if fmt == "csv":
-            df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
+            (
+                df.write.mode("overwrite")
+                .option("header", True)
+                .option("nullValue", "")
+                .option("emptyValue", "")
+                .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+                .csv(path)
+            )
             written = spark.read.option("header", True).csv(path).count()
         else:
             # ISO timestamps with all six fraction digits, so reading back loses nothing.
