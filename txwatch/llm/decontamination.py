@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from txwatch.llm.fm_index import FMIndex
-from txwatch.llm.word_arrays import LETTERS_DIGITS, chunks, tokens
+from txwatch.llm.word_arrays import LETTERS_DIGITS, chunks, ranges, tokens
 
 WINDOW_WORDS = 10
 BLOCK_CHARS = 32_000_000  # benchmark text that is broadcast at once
@@ -47,11 +47,6 @@ class Phrases:
         self.names = [name for name, _ in items]
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """start, start + 1, ... for each start, ``count`` numbers each."""
-    return np.repeat(starts - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(int(counts.sum()))
-
-
 def occurrences(hashes: np.ndarray, text: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     """Window number and place of its first word, for every window in a sequence of words of several texts."""
     none = np.zeros(0, dtype=np.int64)
@@ -65,12 +60,12 @@ def occurrences(hashes: np.ndarray, text: np.ndarray, phrases: Phrases) -> tuple
     starts, sizes = starts[long], (ends - starts)[long]
     if not len(starts):
         return none, none
-    origin = _ranges(starts, sizes + 1)  # each run with one place behind it, which ends it
+    origin = ranges(starts, sizes + 1)  # each run with one place behind it, which ends it
     sequence = symbol[np.minimum(origin, len(symbol) - 1)]
     sequence[np.cumsum(sizes + 1) - 1] = 0
     index = FMIndex(sequence, len(phrases.words))
     low, high = index.search(phrases.table, phrases.lengths)
-    return np.repeat(np.arange(len(low)), high - low), origin[index.locate(_ranges(low, high - low))]
+    return np.repeat(np.arange(len(low)), high - low), origin[index.locate(ranges(low, high - low))]
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -108,10 +108,25 @@ def tokens(texts: pa.Array, inside: np.ndarray = NOT_SPACE, lower: bool = True)
     edges = edges[edges > 0] - 1
     finishes[edges] = word[edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+    hashes = range_hashes(prefix_sums(data), starts, ends)
+    return Tokens(hashes, starts, ends, np.searchsorted(starts, offsets), offsets, data)
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """What ``range_hashes`` needs to hash any range of these bytes."""
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_LETTERS[data] * _power_table(_BASE, len(data)), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
-    return Tokens(hashes, starts, ends, np.searchsorted(starts, offsets), offsets, data)
+    return total
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the bytes of each range; equal bytes have equal hashes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(sums))[starts])
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, ``count`` numbers each."""
+    return np.repeat(starts - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(int(counts.sum()))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
