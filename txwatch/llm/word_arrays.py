@@ -126,7 +126,18 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, ``count`` numbers each."""
-    return np.repeat(starts - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(int(counts.sum()))
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
+
+
+def changes(ordered: np.ndarray) -> np.ndarray:
+    """Where a new value begins in a sorted array."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted; much faster than ``np.unique`` for the many small sets here."""
+    ordered = np.sort(values)
+    return ordered[changes(ordered)]
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
