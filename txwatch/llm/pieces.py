@@ -62,10 +62,10 @@ class Words:
     def spell(self, which: np.ndarray) -> Spelling:
         """The bytes of some of the distinct words, given by their rising numbers."""
         sizes = self._sizes[which] + 1
-        starts = np.append(0, np.cumsum(sizes)[:-1]).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
         data = np.full(int(sizes.sum()), 0x20, dtype=np.uint8)
         data[ranges(starts + 1, sizes - 1)] = self._data[ranges(self._starts[which], sizes - 1)]
-        return Spelling(data, starts[: len(sizes)], sizes)
+        return Spelling(data, starts, sizes)
 
 
 class WordMemory:
