@@ -69,9 +69,8 @@ class Policy:
     fallback_size: int = 10
     evidence_size: int = 20
     default_window_days: int = 30
-    # Fuzzy ID matching: minimum similarity and edit distance searched.
+    # Fuzzy ID matching.
     fuzzy_min_similarity: float = 0.6
-    fuzzy_max_edits: int = 2
 
 
 DEFAULT_POLICY = Policy()
