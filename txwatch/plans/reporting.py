@@ -154,11 +154,12 @@ def request_batch_reports(spark: SparkSession, data_dir: str, policy: Policy = D
         .join(reasons, F.col("resolved_id") == reasons["customer_id"], "left").drop("customer_id")
         .join(drafts, F.col("resolved_id") == drafts["customer_id"], "left").drop("customer_id")
     )
+    # A guessed id is named for the analyst to confirm, but nobody gets another customer's verdict by a typing error.
+    firm = F.col("match_type").isin(*REPORT_MATCHES) | F.col("resolved_id").isNull()
     return out.select(
-        "request_id", "requested_id", "requested_by", "purpose", "resolved_id", "match_type", "risk_level",
-        "verdict", "reasons",
-        F.when(F.col("purpose").isin("sar", "report") & F.col("match_type").isin(*REPORT_MATCHES), F.col("_draft"))
-        .alias("narrative"),
+        "request_id", "requested_id", "requested_by", "purpose", "resolved_id", "match_type",
+        *[F.when(firm, F.col(c)).alias(c) for c in ("risk_level", "verdict", "reasons")],
+        F.when(F.col("purpose").isin("sar", "report") & firm, F.col("_draft")).alias("narrative"),
     )
 
 
@@ -187,6 +188,8 @@ def _export(spark: SparkSession, data_dir: str, fmt: str, output_dir: str | None
                 .option("header", True)
                 .option("nullValue", "")
                 .option("emptyValue", "")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
                 .csv(path)
             )

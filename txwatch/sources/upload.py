@@ -3,7 +3,7 @@
 Each row is parsed strictly; rows whose customer, time or amount do not
 parse go to a quarantine table with the file, line and reason instead of
 being guessed at. Columns the export lacks are added with the conformed
-defaults (counterparty ``ACC-EXTERNAL``, everything else null).
+defaults (counterparty ``ACC-EXTERNAL``, everything else null); those it has are kept.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txwatch.sources.feeds import PLAIN_DECIMAL
 
 EXTERNAL_ACCOUNT = "ACC-EXTERNAL"
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(\.\d+)?)$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d(\.\d+)?)\z"
 
 UPLOAD_COLUMNS = [
     "transaction_id",
@@ -71,10 +71,10 @@ def parse_upload(upload: DataFrame) -> DataFrame:
         ts.alias("timestamp"),
         amount.alias("amount"),
         _col_or_null(upload, "transaction_type").alias("transaction_type"),
-        F.lit(None).cast("string").alias("channel"),
-        F.lit(EXTERNAL_ACCOUNT).alias("destination_account"),
-        F.lit(None).cast("string").alias("country_code"),
-        F.lit(None).cast("int").alias("is_laundering"),
+        _col_or_null(upload, "channel").alias("channel"),
+        (F.col("destination_account") if "destination_account" in upload.columns else F.lit(EXTERNAL_ACCOUNT)).alias("destination_account"),
+        _col_or_null(upload, "country_code").alias("country_code"),
+        _col_or_null(upload, "is_laundering").try_cast("int").alias("is_laundering"),
         F.col("upload_file"),
         F.col("line_no").cast("long").alias("line_no"),
         F.when(reasons != "", reasons).alias("reject_reason"),
