@@ -36,6 +36,12 @@ def test_exact_quantiles_match_numpy(spark, tiny_direct_limit, seed):
     assert np.allclose(got, want, rtol=1e-12, atol=1e-9)
 
 
+def test_exact_quantiles_with_infinite_values(spark, tiny_direct_limit):
+    values = [float("-inf")] * 7 + [-1e308, 1e308] + [float(v) for v in range(-20, 20)] + [float("inf")] * 7
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [kth_smallest(df, "v", k) for k in (0, 7, 20, 48, 55)] == [sorted(values)[k] for k in (0, 7, 20, 48, 55)]
+
+
 def test_kth_smallest_and_frequency(spark, tiny_direct_limit):
     vals = [3.0, 1.0, 2.0, 2.0, 9.0, 7.5, 7.5, 7.5]
     df = spark.createDataFrame([(v,) for v in vals], "v double")

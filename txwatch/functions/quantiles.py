@@ -76,6 +76,9 @@ def _kth_values(values: DataFrame, ranks: list[int], stats=None) -> dict[int, fl
                 F.floor((F.col("v") - F.lit(lo)) / F.lit(hi - lo) * F.lit(BUCKETS)),
                 F.lit(BUCKETS - 1),
             )
+            if math.isinf(hi - lo):
+                # No finite width to divide: part the infinities and the signs first.
+                expr = F.when(F.col("v") == -math.inf, 0).when(F.col("v") < 0, 1).when(F.col("v") < math.inf, 2).otherwise(3)
             bucket = F.when(F.col("rid") == i, expr) if bucket is None else bucket.when(F.col("rid") == i, expr)
         hist = (
             values.select("v", range_id.alias("rid"))

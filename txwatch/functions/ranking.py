@@ -19,8 +19,8 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add a 1-based ``name`` column numbering rows in ``order`` (a total order)."""
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", dtype: str = "int") -> DataFrame:
+    """Add a 1-based ``name`` column of type ``dtype`` numbering rows in ``order`` (a total order)."""
     sorted_df = (
         df.repartitionByRange(_shuffle_partitions(df), *order)
         .sortWithinPartitions(*order)
@@ -37,7 +37,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
         sorted_df.join(F.broadcast(offsets), "_pid", "left")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast(dtype))
         .drop("_pid", "_mid", "_off")
     )
 
