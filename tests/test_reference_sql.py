@@ -46,6 +46,8 @@ def test_matches_reference_sql_medium(spark, medium_dir, name):
         "customer_features",
         "risk_profiles",
         "dedupe_ledger_versions",
+        "customer_daily_activity",
+        "behavior_shift",
         "merge_upload_into_ledger",
         "conform_ledger_upload",
         "subject_dossier",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.expressions import money_sum
+from txwatch.operators import activity
 from txwatch.operators import features as feat
 from txwatch.operators import ledger_views as views
 from txwatch.operators import versions
@@ -88,6 +89,16 @@ def dedupe_ledger_versions(spark: SparkSession, data_dir: str, output: str | Non
     return current
 
 
+def customer_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and volumes per customer, day and transaction type, as the base of daily-limit rules."""
+    return activity.customer_daily_activity(versions.dedupe_ledger_versions(read_ledger(spark, data_dir)))
+
+
+def behavior_shift(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Customers' recent volume against their own preceding 90 days."""
+    return activity.behavior_shift(versions.dedupe_ledger_versions(read_ledger(spark, data_dir)), days)
+
+
 def merge_upload_into_ledger(
     spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:

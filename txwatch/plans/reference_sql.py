@@ -416,6 +416,35 @@ SELECT transaction_id, customer_id, timestamp, amount, transaction_type, channel
 FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC) AS rn FROM txn_ledger)
 WHERE rn = 1"""
 
+CUSTOMER_DAILY_ACTIVITY = f"""
+WITH cur AS ({DEDUPE_LEDGER_VERSIONS}),
+per_type AS (
+  SELECT customer_id, timestamp::DATE AS day, lower(trim(transaction_type)) AS transaction_type,
+    count(*)::BIGINT AS tx_count, coalesce(sum(amount::DECIMAL(28, 8)), 0) AS volume
+  FROM cur GROUP BY ALL
+)
+SELECT customer_id, day, transaction_type, tx_count, volume::DOUBLE AS tx_volume,
+  (sum(tx_count) OVER d)::BIGINT AS day_count, (sum(volume) OVER d)::DOUBLE AS day_volume
+FROM per_type WINDOW d AS (PARTITION BY customer_id, day)"""
+
+BEHAVIOR_SHIFT = f"""
+WITH cur AS ({DEDUPE_LEDGER_VERSIONS}),
+edge AS (SELECT max(timestamp) - INTERVAL 720 HOUR AS start FROM cur),
+sums AS (
+  SELECT customer_id,
+    count(*) FILTER (WHERE timestamp >= start)::BIGINT AS recent_count,
+    count(*) FILTER (WHERE timestamp < start)::BIGINT AS baseline_count,
+    round(coalesce(sum(amount::DECIMAL(28, 8)) FILTER (WHERE timestamp >= start), 0), 2)::DOUBLE AS recent_volume,
+    round(coalesce(sum(amount::DECIMAL(28, 8)) FILTER (WHERE timestamp < start), 0), 2)::DOUBLE AS baseline_volume
+  FROM cur, edge WHERE timestamp >= start - INTERVAL 2160 HOUR GROUP BY customer_id
+),
+changes AS (
+  SELECT *, CASE WHEN baseline_volume > 0
+    THEN (recent_volume * 90 - baseline_volume * 30) * 100 / (baseline_volume * 30) END AS change_pct
+  FROM sums
+)
+SELECT *, coalesce(change_pct > 200, recent_volume > 0) AS is_shifted FROM changes"""
+
 DERIVE_CUSTOMERS = """
 SELECT DISTINCT customer_id, 'Customer_' || regexp_replace(customer_id, '^CUST-', '') AS customer_name,
   NULL::VARCHAR AS risk_rating, NULL::DATE AS account_opened_date, NULL::VARCHAR AS kyc_status,
