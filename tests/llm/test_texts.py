@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txwatch.llm.chat_format import conversation_digests, escape, format_reply_trees, format_turns, read_turns, turns_as_replies, unescape
 from txwatch.llm.decontamination import decontaminate
-from txwatch.llm.language_id import identify_languages, learn_languages
+from txwatch.llm.language_id import PieceModel, identify_languages, learn_languages
 from txwatch.llm.line_dedup import drop_repeated_lines
 from txwatch.llm.log_bilinear import score_texts
 from txwatch.llm.mixing import mix_sources
@@ -95,6 +95,17 @@ def test_languages_of_held_out_texts(spark, small_dir):
     assert identify_languages(odd, nothing).where("lang_pred = 'und' and score = 0").count() == 4
 
 
+def test_languages_are_learned_from_distinct_texts(spark, monkeypatch):
+    learned: dict[str, list[str]] = {}
+    monkeypatch.setattr(PieceModel, "fit", lambda self, texts: learned.update(texts))
+    # Made up: languages of one text in many copies, of few texts, and of many texts of which one fills half of the rows.
+    copies = [(f"only{i}", f"text {i}") for i in range(20) for _ in range(50)]
+    many = [("many", f"text {i if i % 2 else 0}") for i in range(400)]
+    learn_languages(spark.createDataFrame([*copies, *many, ("few", "a"), ("few", "b"), (None, "c"), ("none", None)], "lang string, text string"), per_language=10)
+    assert {lang: len(texts) for lang, texts in learned.items()} == {**{f"only{i}": 1 for i in range(20)}, "few": 2, "many": 10}
+    assert all(len(set(texts)) == len(texts) for texts in learned.values())
+
+
 def test_personal_data(spark):
     # Made up: no such people, numbers or addresses exist.
     text = "Write to é.a@b.example.com%c@d.org, a@@x.y 10.0.0.1 and 1.2.3.400, 4111 1111 1111 1111; +1 (555) 010-9999 x@y"

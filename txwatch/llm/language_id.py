@@ -12,14 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from txwatch.llm.pieces import Spelling, WordMemory, Words, load_pieces
 from txwatch.llm.word_arrays import chunks, prefix_sums, range_hashes
 
-SAMPLE_PER_LANGUAGE = 500  # labelled texts, about, that a language is learned from
+SAMPLE_PER_LANGUAGE = 500  # distinct labelled texts, at most, that a language is learned from
 LONGEST_PIECE = 6  # bytes
 ROUNDS = 4
 UNKNOWN = "und"
@@ -134,10 +134,14 @@ class PieceModel:
 
 
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, vocabulary: str | None = None) -> PieceModel:
-    """A model of every ``lang`` in ``labelled``, each learned from about ``per_language`` of its texts, chosen by hash."""
-    labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy(F.col("lang").alias("of")).count().withColumn("rate", F.greatest(F.lit(1), F.floor(F.col("count") / per_language)))
-    chosen = labelled.join(sizes, F.col("lang") == F.col("of")).where(F.pmod(F.xxhash64("text"), "rate") == 0)
+    """A model of every ``lang`` in ``labelled``, each learned from ``per_language`` of its distinct texts, or from all if it has fewer.
+
+    The texts with the smallest hashes are taken, so copies of a text neither add to a language's share nor take it away.
+    """
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    smallest = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    taken = labelled.select("lang", "hash").distinct().withColumn("place", smallest).where(F.col("place") <= per_language).drop("place")
+    chosen = labelled.join(F.broadcast(taken), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     texts: dict[str, list[str]] = {}
     for lang, text in chosen.select("lang", "text").toLocalIterator():
         texts.setdefault(lang, []).append(text)
