@@ -145,15 +145,15 @@ def test_token_counts_equal_greedy_matching(spark, small_dir):
     def count(text: str | None) -> int:
         total = 0
         for word in re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode()):
-            for part in range(0, len(word), 64):
-                rest = b" " + word[part : part + 64]
-                while rest:
-                    size = next(n for n in range(min(longest, len(rest)), 0, -1) if n == 1 or rest[:n] in pieces)
-                    rest, total = rest[size:], total + 1
+            rest = b" " + word
+            while rest:
+                size = next(n for n in range(min(longest, len(rest)), 0, -1) if n == 1 or rest[:n] in pieces)
+                rest, total = rest[size:], total + 1
         return total
 
     documents = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").limit(60)
-    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "日本 ☃"), (-4, "ab" * 5_000)], TEXT)
+    long = [(-10 - i, "https://example.com/" + "日本語のテキスト、internationalisation" * i) for i in range(1, 50)]
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "日本 ☃"), (-4, "ab" * 5_000), *long], TEXT)
     texts = {r["doc_id"]: r["text"] for r in documents.union(odd).collect()}
     found = {r["doc_id"]: r["n_tokens"] for r in count_tokens(documents.union(odd)).collect()}
     assert found == {doc_id: count(text) for doc_id, text in texts.items()}

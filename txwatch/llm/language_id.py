@@ -21,6 +21,7 @@ from txwatch.llm.word_arrays import chunks, prefix_sums, range_hashes
 
 SAMPLE_PER_LANGUAGE = 500  # distinct labelled texts, at most, that a language is learned from
 LONGEST_PIECE = 6  # bytes
+LONGEST_WORD = 64  # bytes; the probability of a longer run of text is that of its parts of this length
 ROUNDS = 4
 UNKNOWN = "und"
 _SLOT_BITS = 20
@@ -89,7 +90,7 @@ class PieceModel:
         for column, language in enumerate(self.languages):
             slabs = []
             for _, part in chunks(pa.array(texts[language], pa.large_string())):
-                distinct = Words(part)
+                distinct = Words(part, LONGEST_WORD)
                 words = distinct.spell(np.arange(len(distinct.hashes)))
                 times = np.bincount(distinct.places, minlength=len(words.sizes))
                 slabs.append((words, times, list(self._arcs(words))))
@@ -121,7 +122,7 @@ class PieceModel:
         if self._memory is None:
             self._memory = WordMemory(self.word_scores)
         for _, part in chunks(texts):
-            words = Words(part)
+            words = Words(part, LONGEST_WORD)
             places, bounds = words.places, words.bounds
             sums = np.zeros((len(places) + 1, len(self.languages)))
             np.cumsum(self._memory.values(words)[places], axis=0, out=sums[1:])

@@ -13,7 +13,6 @@ from sentencepiece import SentencePieceProcessor
 from txwatch.llm.word_arrays import prefix_sums, range_hashes, ranges, tokens
 
 VOCABULARY = "piece_bpe_32k.model"
-LONGEST_WORD = 64  # bytes; a longer run of text is taken in parts of this length
 
 
 def load_pieces(path: str | None = None) -> list[bytes]:
@@ -39,18 +38,19 @@ class Words:
     """The distinct words of some texts, the longest first.
 
     ``hashes`` has one entry per distinct word. Text ``j`` consists of the words ``places[bounds[j]:bounds[j + 1]]``.
+    With ``longest``, a word of more bytes is taken as several words of at most that length.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, longest: int | None = None):
         found = tokens(texts, lower=False)
         starts, ends, self.bounds, hashes = found.starts, found.ends, found.bounds, found.hashes
-        if len(starts) and (ends - starts).max() > LONGEST_WORD:
-            parts = -(-(ends - starts) // LONGEST_WORD)
+        if longest and len(starts) and (ends - starts).max() > longest:
+            parts = -(-(ends - starts) // longest)
             order = ranges(np.zeros(len(starts), dtype=np.int64), parts)
             self.bounds = np.append(0, np.cumsum(parts))[self.bounds]
             stops = np.repeat(ends, parts)
-            starts = np.repeat(starts, parts) + order * LONGEST_WORD
-            ends = np.minimum(starts + LONGEST_WORD, stops)
+            starts = np.repeat(starts, parts) + order * longest
+            ends = np.minimum(starts + longest, stops)
             hashes = range_hashes(prefix_sums(found.data), starts, ends)
         distinct, first, places = np.unique(hashes, return_index=True, return_inverse=True)
         order = np.argsort((starts - ends)[first], kind="stable")
