@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.llm.decontamination import decontaminate
-from txwatch.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from txwatch.llm.language_id import HAS_LETTER, UNKNOWN, identify_languages, learn_languages
 from txwatch.llm.line_dedup import drop_repeated_lines
 from txwatch.llm.mixing import mix_sources
 from txwatch.llm.ngram_join import near_duplicates
@@ -33,8 +33,14 @@ def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that have a language: texts that are null or hold no letter go."""
-    found = identify_languages(_packed(docs), learn_languages(docs))
+    """Drops texts that are null or hold no letter, and nothing else.
+
+    All other texts have a language. If no text is labelled, there is none to learn, and they are kept without one.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(HAS_LETTER))
+    found = identify_languages(_packed(docs), model)
     return _unpacked(found.where(F.col("lang_pred") != UNKNOWN), docs)
 
 

@@ -27,6 +27,7 @@ UNKNOWN = "und"
 _SLOT_BITS = 20
 _FLOOR = 1e-4  # least probability of a single byte
 _LETTER = re.compile(r"[^\W\d_]")
+HAS_LETTER = r"[\p{L}\p{Nl}\p{No}]"  # the same in the syntax of Spark's rlike
 
 
 class PieceModel:
