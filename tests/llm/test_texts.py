@@ -15,7 +15,7 @@ from txwatch.llm.chat_format import conversation_digests, escape, format_reply_t
 from txwatch.llm.decontamination import decontaminate
 from txwatch.llm.language_id import PieceModel, identify_languages, learn_languages
 from txwatch.llm.line_dedup import drop_repeated_lines
-from txwatch.llm.log_bilinear import score_texts
+from txwatch.llm.log_bilinear import LogBilinear, Unigrams, score_texts
 from txwatch.llm.mixing import mix_sources
 from txwatch.llm.personal_data import find_personal_data
 from txwatch.llm.pieces import load_pieces
@@ -138,6 +138,26 @@ def test_scores_follow_from_counts(spark):
     assert score_texts(rows.limit(0), rows).count() == 0
 
 
+def test_every_frequent_word_is_told_apart_by_its_context(spark):
+    pairs = 700
+    texts = [f"a{i} b{i}" for i in range(pairs)] * 60
+    random.Random(5).shuffle(texts)
+    training = spark.createDataFrame(list(enumerate(texts)), TEXT).coalesce(1)
+    asked = [(i, f"a{i} b{i}") for i in range(pairs)] + [(pairs + i, f"a{i} b{(i + 1) % pairs}") for i in range(pairs)]
+    found = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(asked, TEXT), training).collect()}
+    assert sum(found[i] > found[pairs + i] for i in range(pairs)) > 0.9 * pairs
+
+
+def test_word_probabilities_add_up_to_one():
+    counts = np.random.default_rng(3).integers(10, 5_000, 900)
+    model = LogBilinear(Unigrams(np.arange(900, dtype=np.uint64), counts, int(counts.sum()) + 500, 1_000))
+    model.vectors *= 10
+    words = np.arange(model.outside)
+    for last, second in [(0, 5), (model.outside, model.outside), (900, 1)]:
+        chances = 10 ** model.log10(np.full(len(words), last), np.full(len(words), second), words)
+        assert chances.sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_token_counts_equal_greedy_matching(spark, small_dir):
     pieces = set(load_pieces())
     longest = max(map(len, pieces))

@@ -1,9 +1,11 @@
 """Language-model scores from a log-bilinear model trained with noise-contrastive estimation.
 
-The model predicts a word's class from the classes of the two words before it (Mnih and Hinton, 2007). The most
-frequent words and the end of a text are classes of their own, and all other words share one, within which
-they have their unigram probabilities. Every task trains on its own documents from the same start, against
-noise drawn from the unigram distribution (Mnih and Teh, 2012), and the results are averaged.
+The model predicts a word from the two words before it (Mnih and Hinton, 2007). Every word seen at least ten times has
+vectors of its own, so their number grows with the corpus; the rarer words share theirs, and have their unigram
+probabilities among each other. Words of similar frequency form classes of equal weight, and a word's probability is that of
+its class times its own within the class (Goodman, 2001). With about as many classes as the root of the number of words,
+exact normalisation takes two small sums instead of one over all words. Every task trains on its own
+documents from the same start, against noise (Mnih and Teh, 2012), and the results are averaged.
 """
 
 from __future__ import annotations
@@ -18,15 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.llm.language_id import held_out
-from txwatch.llm.word_arrays import chunks, tokens
+from txwatch.llm.word_arrays import changes, chunks, tokens
 from txwatch.session import materialize
 
-CLASSES = 512  # frequent words, at most, with a class of their own
+LEAST = 10  # times that a word has to be seen to have vectors of its own
 WIDTH = 16
 NOISE = 64  # noise classes per batch, shared by its words
+NOISE_WORDS = 4  # noise words of the same class, for each word
 BATCH = 2_048
 RATE = 0.05
-FREQUENT = 1_000_000  # words seen at least this fraction of all tokens are counted in place; there can't be more of them
+BLOCK = 1 << 21  # numbers, about, that normalisation holds at once
 ALPHA = 0.1  # added to every count
 END = 0x2545F4914F6CDD1D  # stands for the end of a text among word hashes
 
@@ -55,68 +58,103 @@ class Unigrams:
 
 
 class LogBilinear:
-    """Class probabilities given the two classes before; class 0 is every word without its own."""
+    """Word probabilities given the two words before.
+
+    Words are numbered from 1 by falling frequency; 0 is every word without vectors of its own, and ``outside`` stands before a
+    text's first word. ``vectors`` has three parts: for what is predicted, for the last word and for the one before it.
+    Classes have their vectors after the words, from row ``outside + 1``.
+    """
 
     def __init__(self, unigrams: Unigrams):
-        order = np.argsort(-unigrams.counts, kind="stable")[:CLASSES]
-        self.class_of = np.zeros(len(unigrams.hashes) + 1, dtype=np.int64)  # the last is for words that are not frequent
-        self.class_of[order] = np.arange(1, len(order) + 1)
+        order = np.argsort(-unigrams.counts, kind="stable")
+        self.number_of = np.zeros(len(order) + 1, dtype=np.int64)  # the last is for words that are not frequent
+        self.number_of[order] = np.arange(1, len(order) + 1)
         known = (unigrams.counts[order] + ALPHA) / (unigrams.total + ALPHA * (unigrams.distinct + 1))
-        self.noise = np.append(max(1 - known.sum(), 1e-12), known)
-        self.noise /= self.noise.sum()
-        n = len(self.noise)
-        start = np.random.default_rng(1)
-        self.bias = np.log(self.noise)
-        self.words = start.normal(0, 0.1, (n, WIDTH))
-        self.before = start.normal(0, 0.1, (2, n + 1, WIDTH))  # class n stands before a text's first word
-        self.moved = [np.zeros_like(x) for x in (self.words, self.bias, self.before)]
-        self.normalisers: np.ndarray | None = None
-
-    def parameters(self) -> np.ndarray:
-        return np.concatenate([self.bias, self.words.ravel(), self.before.ravel()])
-
-    def set_parameters(self, values: np.ndarray) -> None:
-        """Takes over trained parameters and works out the normaliser of every context by matrix products."""
-        n = len(self.noise)
-        self.bias, self.words, self.before = values[:n], values[n : n * (1 + WIDTH)].reshape(n, WIDTH), values[n * (1 + WIDTH) :].reshape(2, n + 1, WIDTH)
-        self.normalisers = np.empty((n + 1, n + 1))
-        for last in range(n + 1):
-            energy = (self.before[0, last] + self.before[1]) @ self.words.T + self.bias
-            most = energy.max(axis=1)
-            self.normalisers[last] = most + np.log(np.exp(energy - most[:, None]).sum(axis=1))
+        self.chance = np.append(max(1 - known.sum(), 1e-12), known)
+        self.chance /= self.chance.sum()
+        self.outside = len(self.chance)
+        middle = (np.cumsum(known) - known / 2) / max(known.sum(), 1e-12)
+        self.first = np.append(0, 1 + changes((middle * math.ceil(math.sqrt(len(known)))).astype(np.int64)))
+        self.sizes = np.diff(np.append(self.first, self.outside))
+        self.class_of = np.repeat(np.arange(len(self.first)), self.sizes)
+        self.class_chance = np.add.reduceat(self.chance, self.first)
+        self.within = self.chance / self.class_chance[self.class_of]
+        rows = self.outside + 1 + len(self.first)
+        self.vectors = np.random.default_rng(1).standard_normal((3, rows, WIDTH), dtype=np.float32) * np.float32(0.1)
+        self.moved = np.zeros((3, rows), dtype=np.float32)
+
+    def _context(self, last: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self.vectors[1, last] + self.vectors[2, second]
+
+    def _step(self, part: int, rows: np.ndarray, change: np.ndarray) -> None:
+        """Moves vectors by their summed changes; steps shrink with what a vector has moved already (Duchi et al., 2011)."""
+        order = np.argsort(rows, kind="stable")
+        starts = changes(rows[order])
+        if len(starts):
+            rows, change = rows[order[starts]], np.add.reduceat(change[order], starts, axis=0)
+            self.moved[part, rows] += (change * change).mean(axis=1)
+            self.vectors[part, rows] += np.float32(RATE) * change / np.sqrt(self.moved[part, rows] + np.float32(1e-12))[:, None]
 
     def train(self, last: np.ndarray, second: np.ndarray, target: np.ndarray, draw: np.random.Generator) -> None:
         """One step of noise-contrastive estimation on a batch of words with their contexts."""
-        noise = draw.choice(len(self.noise), NOISE, p=self.noise)
-        context = self.before[0, last] + self.before[1, second]
-        log_noise = np.log(self.noise)
-        right = (context * self.words[target]).sum(axis=1) + self.bias[target] - log_noise[target]
-        wrong = context @ self.words[noise].T + self.bias[noise] - log_noise[noise]
-        # Gradients of log P(data | word) for the words, and of log P(noise | word) for the noise.
-        up = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-        down = -1 / (1 + np.exp(-np.clip(wrong, -30, 30))) / NOISE
-        to_context = up[:, None] * self.words[target] + down @ self.words[noise]
-        n = len(self.noise)
-        to_words = _sum_rows(up[:, None] * context, target, n)
-        np.add.at(to_words, noise, down.T @ context)
-        to_bias = np.bincount(target, up, n)
-        np.add.at(to_bias, noise, down.sum(axis=0))
-        to_before = np.stack([_sum_rows(to_context, last, n + 1), _sum_rows(to_context, second, n + 1)])
-        # Steps shrink with what a parameter has moved already (Duchi et al., 2011).
-        for value, change, moved in zip((self.words, self.bias, self.before), (to_words, to_bias, to_before), self.moved):
-            change /= len(target)
-            moved += change * change
-            value += RATE * change / np.sqrt(moved + 1e-12)
+        context, to_predict = self._context(last, second), self.vectors[0]
+        # Classes against classes drawn by frequency, whose logarithm thus cancels out.
+        group = self.class_of[target]
+        right_rows, noise_rows = self.outside + 1 + group, self.outside + 1 + draw.choice(len(self.first), NOISE, p=self.class_chance)
+        right, noise = to_predict[right_rows], to_predict[noise_rows]
+        up, down = _pull((context * right).sum(axis=1)), _push(context @ noise.T) / NOISE
+        to_context = up[:, None] * right + down @ noise
+        class_change = np.concatenate([up[:, None] * context, down.T @ context])
+        # Words against words drawn evenly from the same class.
+        several = np.flatnonzero(self.sizes[group] > 1)
+        word, group, own = target[several], group[several], context[several]
+        sizes = self.sizes[group][:, None]
+        other = self.first[group][:, None] + (draw.random((len(word), NOISE_WORDS)) * sizes).astype(np.int64)
+        right, noise = to_predict[word], to_predict[other]
+        up = _pull((own * right).sum(axis=1) + np.log(self.within[word] * sizes[:, 0]).astype(np.float32))
+        down = _push(np.einsum("ikj,ij->ik", noise, own) + np.log(self.within[other] * sizes).astype(np.float32)) / NOISE_WORDS
+        to_context[several] += up[:, None] * right + np.einsum("ik,ikj->ij", down, noise)
+        word_change = np.concatenate([up[:, None] * own, (down[:, :, None] * own[:, None, :]).reshape(-1, WIDTH)])
+        self._step(0, np.concatenate([right_rows, noise_rows]), class_change)
+        self._step(0, np.concatenate([word, other.ravel()]), word_change)
+        self._step(1, last, to_context)
+        self._step(2, second, to_context)
 
     def log10(self, last: np.ndarray, second: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Normalised log10 probabilities of the target classes."""
-        energy = ((self.before[0, last] + self.before[1, second]) * self.words[target]).sum(axis=1) + self.bias[target]
-        return (energy - self.normalisers[last, second]) / math.log(10)
-
-
-def _sum_rows(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Sums the rows of ``values`` that have the same number in ``rows``."""
-    return np.stack([np.bincount(rows, column, n) for column in values.T], axis=1)
+        """Normalised log10 probabilities of the target words."""
+        context, group = self._context(last, second), self.class_of[target]
+        found = _log_shares(context, self.vectors[0, self.outside + 1 :], self.class_chance, group)
+        order = np.argsort(group, kind="stable")
+        starts = changes(group[order])
+        for start, end in zip(starts, np.append(starts[1:], len(order))):
+            number = group[order[start]]
+            if self.sizes[number] > 1:
+                rows, words = order[start:end], slice(self.first[number], self.first[number] + self.sizes[number])
+                found[rows] += _log_shares(context[rows], self.vectors[0, words], self.within[words], target[rows] - words.start)
+        return found / math.log(10)
+
+
+def _pull(odds: np.ndarray) -> np.ndarray:
+    """Gradient of log P(data | word) by the log odds of data against noise."""
+    return 1 / (1 + np.exp(np.clip(odds, -30, 30)))
+
+
+def _push(odds: np.ndarray) -> np.ndarray:
+    """Gradient of log P(noise | word) by the log odds of data against noise."""
+    return -1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def _log_shares(context: np.ndarray, vectors: np.ndarray, chance: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log probability of one choice per context, where all choices have ``chance * exp(context . vector)``, normalised."""
+    found, weights = np.empty(len(context)), chance.astype(np.float32)
+    step = max(1, BLOCK // len(vectors))
+    for at in range(0, len(context), step):
+        energy = context[at : at + step] @ vectors.T
+        chosen = energy[np.arange(len(energy)), target[at : at + step]]
+        most = energy.max(axis=1)
+        energy -= most[:, None]
+        found[at : at + step] = chosen - most - np.log(np.exp(energy, out=energy) @ weights)
+    return found + np.log(chance)[target]
 
 
 def _with_ends(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +163,9 @@ def _with_ends(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.bounds[1:], _U(END)), found.bounds + np.arange(len(found.bounds))
 
 
-def _contexts(classes: np.ndarray, bounds: np.ndarray, outside: int) -> tuple[np.ndarray, np.ndarray]:
-    """The classes one and two words before each word; ``outside`` before a text's start."""
-    last, second = np.append(outside, classes[:-1]), np.append([outside, outside], classes[:-2])[: len(classes)]
+def _contexts(words: np.ndarray, bounds: np.ndarray, outside: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words one and two words before each word; ``outside`` before a text's start."""
+    last, second = np.append(outside, words[:-1]), np.append([outside, outside], words[:-2])[: len(words)]
     last[bounds[:-1]] = second[bounds[:-1]] = outside
     following = bounds[:-1][np.diff(bounds) > 1] + 1
     second[following] = outside
@@ -148,33 +186,62 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _train(documents: DataFrame, unigrams: Unigrams) -> LogBilinear:
-    """Averages the models that all tasks train on their documents, weighted by words."""
-    model = LogBilinear(unigrams)
-    shared = documents.sparkSession.sparkContext.broadcast((unigrams, model))
+def _packed(places: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """Rows of vectors for the way between tasks, in half precision: its rounding is far below what training leaves open."""
+    data = pa.py_buffer(np.clip(vectors, -60_000, 60_000).astype(np.float16).tobytes())
+    binary = pa.Array.from_buffers(pa.binary(6 * WIDTH), len(places), [None, data]).cast(pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(places), pa.array(weights), binary], ["place", "weight", "vectors"])
 
+
+def _opened(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places, weights and vectors of packed rows."""
+    vectors = np.frombuffer(b"".join(batch.column("vectors").to_pylist()), dtype=np.float16).reshape(-1, 3 * WIDTH)
+    return batch.column("place").to_numpy(), batch.column("weight").to_numpy(), vectors.astype(np.float32)
+
+
+def _train(documents: DataFrame, unigrams: Unigrams) -> LogBilinear:
+    """Averages the vectors that all tasks train on their documents, weighted by how often each task has the word."""
+    shared = documents.sparkSession.sparkContext.broadcast(unigrams)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, own = shared.value[0], LogBilinear(shared.value[0])
-        draw, seen = np.random.default_rng(2), 0
+        own, draw = LogBilinear(shared.value), np.random.default_rng(2)
+        seen = np.zeros(own.vectors.shape[1], dtype=np.int64)
         for batch in batches:
             for _, part in chunks(batch.column("text")):
                 hashes, bounds = _with_ends(part)
-                classes = own.class_of[counts.find(hashes)]
-                last, second = _contexts(classes, bounds, len(own.noise))
-                order = draw.permutation(len(classes))
+                words = own.number_of[shared.value.find(hashes)]
+                last, second = _contexts(words, bounds, own.outside)
+                order = draw.permutation(len(words))
                 for at in range(0, len(order), BATCH):
                     pick = order[at : at + BATCH]
-                    own.train(last[pick], second[pick], classes[pick], draw)
-                seen += len(classes)
-        if seen:
-            values = own.parameters()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), seen))], ["place", "value", "weight"])
-
-    trained = documents.select("text").mapInArrow(run, "place long, value double, weight long")
-    means = trained.groupBy("place").agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toPandas()
-    values = model.parameters()
-    values[means["place"].to_numpy(np.int64)] = means["value"].to_numpy(float)
-    model.set_parameters(values)
+                    own.train(last[pick], second[pick], words[pick], draw)
+                seen[: own.outside] += np.bincount(words, minlength=own.outside)
+                seen[own.outside] += len(part)
+        seen[own.outside + 1 :] = np.add.reduceat(seen[: own.outside], own.first)
+        rows = np.flatnonzero(seen)
+        for at in range(0, len(rows), 10_000):
+            some = rows[at : at + 10_000]
+            yield _packed(some, seen[some], own.vectors[:, some].transpose(1, 0, 2))
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, weights, sums = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 3 * WIDTH), np.float32)
+        for batch in batches:
+            place, weight, values = _opened(batch)
+            places, weights = np.append(places, place), np.append(weights, weight)
+            sums = np.concatenate([sums, values * weight[:, None].astype(np.float32)])
+            order = np.argsort(places, kind="stable")
+            starts = changes(places[order])
+            if len(starts):
+                places, weights, sums = places[order[starts]], np.add.reduceat(weights[order], starts), np.add.reduceat(sums[order], starts, axis=0)
+        if len(places):
+            yield _packed(places, weights, sums / weights[:, None])
+
+    kind = "place long, weight long, vectors binary"
+    means = documents.select("text").mapInArrow(run, kind).repartition("place").mapInArrow(average, kind).toArrow()
+    model = LogBilinear(unigrams)
+    for batch in means.to_batches():
+        place, _, values = _opened(batch)
+        model.vectors[:, place] = values.reshape(-1, 3, WIDTH).transpose(1, 0, 2)
+    del model.moved
     return model
 
 
@@ -189,7 +256,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = materialize(count_words(training))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where(F.col("n") >= max(1, total / FREQUENT)).toPandas().sort_values("word", key=lambda w: w.astype("int64").to_numpy().view(np.uint64))
+    frequent = counts.where(F.col("n") >= LEAST).toPandas().sort_values("word", key=lambda w: w.astype("int64").to_numpy().view(np.uint64))
     unigrams = Unigrams(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), int(total), int(distinct))
     model = _train(training, unigrams)
     shared = documents.sparkSession.sparkContext.broadcast((unigrams, model))
@@ -197,14 +264,13 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams, model = shared.value
         log_chance = np.append(unigrams.log10(unigrams.counts), 0)
-        log_other = math.log10(model.noise[0])
+        log_other = math.log10(model.chance[0])
         for batch in batches:
             for at, part in chunks(batch.column("text")):
                 hashes, bounds = _with_ends(part)
                 place = unigrams.find(hashes)
-                classes = model.class_of[place]
-                modelled = model.log10(*_contexts(classes, bounds, len(model.noise)), classes)
-                modelled += np.where(classes == 0, log_chance[place] - log_other, 0)
+                words = model.number_of[place]
+                modelled = model.log10(*_contexts(words, bounds, model.outside), words) - np.where(words == 0, log_other, 0)
                 text = np.repeat(np.arange(len(part)), np.diff(bounds))
                 rare = np.flatnonzero(place < 0)
                 order = rare[np.lexsort((hashes[rare], text[rare]))]
