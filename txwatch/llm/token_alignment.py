@@ -11,17 +11,21 @@ for a word is remembered for its next occurrence.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from txwatch.llm.word_arrays import changes, chunks, mix
 from txwatch.session import materialize
@@ -36,6 +40,10 @@ MEMORY_BYTES = 8 << 20  # bytes of different words that a task remembers
 MEMORY_WORDS = 1 << 18
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+SEPARATORS = ",|;"
+SPECIAL = {"<|endoftext|>"}
+# The byte-level vocabulary joins bytes within these parts of a text only: contractions, words, numbers, other characters, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_START = re.compile(r"(?<=\S)(?= +\S)")
 
 
@@ -48,7 +56,7 @@ def _byte_letters() -> dict[str, int]:
 
 @dataclass
 class Alignments:
-    """Aligned words: word ``i`` has the links ``bounds[i]`` to ``bounds[i + 1]`` of ``pairs``."""
+    """Aligned words: word ``i`` has the links ``bounds[i]`` to ``bounds[i + 1]`` of ``pairs``, and its written groups in ``texts[i]``."""
 
     texts: list[str]
     n_a: np.ndarray
@@ -58,92 +66,98 @@ class Alignments:
     bounds: np.ndarray
 
 
+class Vocabulary:
+    """What every token id stands for: its bytes, their number, and its decimal digits with each separator."""
+
+    def __init__(self, spelled: list[bytes]):
+        self.spelled = spelled
+        self.sizes = np.array([len(x) for x in spelled], dtype=np.int64)
+        self.written = pa.array([f"{i}{mark}" for i in range(len(spelled)) for mark in SEPARATORS])
+
+
 class Aligner:
     """Two tokenizers, sent to the tasks as their files' contents and opened there once per process."""
 
     def __init__(self, byte_vocabulary: str | None = None, piece_vocabulary: str | None = None):
         folder = os.environ.get("TOKENIZER_DIR", "")
         with open(byte_vocabulary or os.path.join(folder, BYTE_VOCABULARY), encoding="utf-8") as file:
-            self._a = file.read()
+            self._entries = json.load(file)["model"]["vocab"]
         with open(piece_vocabulary or os.path.join(folder, PIECE_VOCABULARY), "rb") as file:
-            self._b = file.read()
+            self._pieces = file.read()
 
     def __getstate__(self) -> dict:
-        return {"_a": self._a, "_b": self._b}
-
-    @cached_property
-    def _first(self):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(self._a)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return {"_entries": self._entries, "_pieces": self._pieces}
 
     @cached_property
-    def _second(self):
-        from sentencepiece import SentencePieceProcessor
-
-        return SentencePieceProcessor(model_proto=self._b)
+    def _first(self) -> tuple[tiktoken.Encoding, Vocabulary]:
+        letters = _byte_letters()
+        ranks = {bytes(letters[c] for c in entry): i for entry, i in self._entries.items() if all(c in letters for c in entry) and entry not in SPECIAL}
+        spelled = [b""] * (max(ranks.values()) + 1)
+        for entry, i in ranks.items():
+            spelled[i] = entry
+        return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), Vocabulary(spelled)
 
     @cached_property
-    def _spellings(self) -> tuple[list[bytes], list[bytes]]:
-        """The bytes of every token id."""
-        letters = _byte_letters()
-        entries = self._first.get_vocab(with_added_tokens=True)
-        first = [b""] * (max(entries.values()) + 1)
-        for entry, i in entries.items():
-            first[i] = bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
-        model = self._second
-        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        return first, [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+    def _second(self) -> tuple[SentencePieceProcessor, Vocabulary]:
+        model = SentencePieceProcessor(model_proto=self._pieces)
+        pieces = map(model.id_to_piece, range(model.get_piece_size()))
+        return model, Vocabulary([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
 
     @cached_property
     def n_pieces(self) -> int:
-        return self._second.get_piece_size()
+        return self._second[0].get_piece_size()
 
     def align(self, words: list[str]) -> Alignments:
         """Aligns words that each begin with a space; one whose bytes a tokenizer doesn't keep gets ``n_a`` -1 and no links."""
-        first = [e.ids for e in self._first.encode_batch(words, add_special_tokens=False)]
-        second = self._second.encode([w[1:] for w in words], num_threads=1)
-        texts, n_a, n_b, n_groups, n_links, pairs = [], [], [], [], [], []
-        spell_a, spell_b = self._spellings
-        for word, a, b in zip(words, first, second):
-            raw = word.encode()
-            if b"".join([spell_a[i] for i in a]) != raw or b"".join([spell_b[i] for i in b]) != raw:
-                texts.append("")
-                n_a.append(-1), n_b.append(0), n_groups.append(0), n_links.append(0)
-                continue
-            if len(a) == len(b) == 1:
-                own, groups = [a[0] * self.n_pieces + b[0]], [f"{a[0]}|{b[0]}"]
-            else:
-                own, groups = self._links(a, b)
-            texts.append(";".join(groups))
-            n_a.append(len(a)), n_b.append(len(b)), n_groups.append(len(groups)), n_links.append(len(own))
-            pairs += own
-        return Alignments(texts, np.array(n_a), np.array(n_b), np.array(n_groups), np.array(pairs, dtype=np.int64), np.append(0, np.cumsum(n_links)).astype(np.int64))
-
-    def _links(self, a: list[int], b: list[int]) -> tuple[list[int], list[str]]:
-        """The linked pairs and the written groups of two token lists over the same bytes."""
-        spell_a, spell_b = self._spellings
-        pairs, groups = [], []
-        i = j = from_a = from_b = 0
-        end_a, end_b = len(spell_a[a[0]]), len(spell_b[b[0]])
-        while True:
-            pairs.append(a[i] * self.n_pieces + b[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_a : i + 1]))}|{','.join(map(str, b[from_b : j + 1]))}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return pairs, groups
-                from_a, from_b = i, j
-                end_a, end_b = end_a + len(spell_a[a[i]]), end_b + len(spell_b[b[j]])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(spell_a[a[i]])
-            else:
-                j += 1
-                end_b += len(spell_b[b[j]])
+        (encoding, first), (model, second) = self._first, self._second
+        a, b = [encoding.encode_ordinary(w) for w in words], model.encode([w[1:] for w in words], num_threads=1)
+        raw = "".join(words).encode()
+        if _spell(first, chain(*a)) != raw or _spell(second, chain(*b)) != raw:
+            kept = np.array([_spell(first, x) == w.encode() == _spell(second, y) for w, x, y in zip(words, a, b)])
+            if not kept.all():
+                return self._without(words, kept)
+        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+        a, b = np.fromiter(chain(*a), np.int64, n_a.sum()), np.fromiter(chain(*b), np.int64, n_b.sum())
+        ends_a, ends_b = np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b])
+        # Between two neighbouring token ends of either kind lies exactly one link.
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")  # merges the two sorted runs
+        ends = ends[changes(ends)]
+        in_a, in_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        common = ends[(ends_a[in_a] == ends) & (ends_b[in_b] == ends)]
+        stops = ends_a[np.cumsum(n_a) - 1]
+        n_groups = np.diff(np.searchsorted(common, stops, side="right"), prepend=0)
+        bounds = np.append(0, np.searchsorted(ends, stops, side="right"))
+        texts = _written_groups(common, (first, a, ends_a), (second, b, ends_b), n_a + n_b)
+        return Alignments(texts, n_a, n_b, n_groups, a[in_a] * self.n_pieces + b[in_b], bounds)
+
+    def _without(self, words: list[str], kept: np.ndarray) -> Alignments:
+        """The alignment of the kept words, and empty places for the others."""
+        found = self.align([w for w, keep in zip(words, kept) if keep]) if kept.any() else Alignments([], *[np.zeros(0, np.int64)] * 4, np.zeros(1, np.int64))
+        place = np.cumsum(kept) - 1
+        n_a, n_b, n_groups, n_links = (np.where(kept, np.append(x, 0)[place], 0) for x in (found.n_a, found.n_b, found.n_groups, np.diff(found.bounds)))
+        texts = [found.texts[i] if keep else "" for i, keep in zip(place, kept)]
+        return Alignments(texts, np.where(kept, n_a, -1), n_b, n_groups, found.pairs, np.append(0, np.cumsum(n_links)))
+
+
+def _spell(vocabulary: Vocabulary, ids: Iterable[int]) -> bytes:
+    return b"".join(map(vocabulary.spelled.__getitem__, ids))
+
+
+def _written_groups(common: np.ndarray, first: tuple, second: tuple, sizes: np.ndarray) -> list[str]:
+    """The groups of every word, each as ``a1,a2|b1,b2;``; ``common`` are the groups' ends and ``sizes`` the words' numbers of tokens."""
+    (a_words, a, ends_a), (b_words, b, ends_b) = first, second
+    group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+    marks_a = np.where(common[group_a] == ends_a, SEPARATORS.index("|"), SEPARATORS.index(","))
+    marks_b = np.where(common[group_b] == ends_b, SEPARATORS.index(";"), SEPARATORS.index(","))
+    place_a = np.arange(len(a)) + np.searchsorted(group_b, group_a)
+    place_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")
+    which = np.empty(len(a) + len(b), dtype=np.int64)
+    which[place_a], which[place_b] = a * len(SEPARATORS) + marks_a, b * len(SEPARATORS) + marks_b + len(a_words.written)
+    items = pa.chunked_array([a_words.written, b_words.written]).combine_chunks().take(pa.array(which)) if len(which) else pa.array([], pa.string())
+    starts = np.frombuffer(items.buffers()[1], dtype=np.int32)[: len(items) + 1] if len(items) else np.zeros(1, np.int32)
+    text = items.buffers()[2].to_pybytes().decode() if len(items) else ""
+    bounds = starts[np.append(0, np.cumsum(sizes))].tolist()
+    return [text[x:y] for x, y in pairwise(bounds)]
 
 
 class WordMemory:
@@ -405,7 +419,8 @@ def _add_counts(aligner: Broadcast, table: Broadcast, write: bool = False):
                 before = batch.slice(at, len(part))
                 sums[4:] = [now + before.column(name).to_numpy() for now, name in zip(sums[4:], COUNTS[4:])]
                 if write:
-                    groups = [";".join([memory.texts[w] for w in places[a:b]]) if keep else "" for a, b, keep in zip(bounds, bounds[1:], kept)]
+                    texts = list(map(memory.texts.__getitem__, places))
+                    groups = ["".join(texts[a:b])[:-1] if keep else "" for (a, b), keep in zip(pairwise(bounds), kept)]
                     yield pa.RecordBatch.from_arrays([before.column("doc_id"), pa.array(groups, pa.string()), *map(pa.array, sums)], ["doc_id", "groups", *COUNTS])
                 else:
                     yield pa.RecordBatch.from_arrays([before.column("doc_id"), before.column("text"), *map(pa.array, sums[4:])], before.schema.names)
