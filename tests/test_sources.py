@@ -132,6 +132,7 @@ def test_export_round_trip(spark, small_dir, fmt):
 
 def test_ledger_csv_and_refresh(spark):
     from txwatch.plans.scoring_job import UploadTypeError, read_upload, refresh_ledger
+    from txwatch.sources.store import TableStore
 
     folder = tempfile.mkdtemp(prefix="txwatch-upload-")
     path = os.path.join(folder, "ledger.csv")
@@ -142,7 +143,7 @@ def test_ledger_csv_and_refresh(spark):
     ledger = read_upload(spark, path)
     row = ledger.first()
     assert row["amount"] == 5000.0 and row["destination_account"] == "ACC-EXTERNAL" and row["country_code"] is None
-    report = refresh_ledger(spark, ledger, None, os.path.join(folder, "store")).first()
+    report = refresh_ledger(ledger, None, TableStore(spark, os.path.join(folder, "store"))).first()
     assert (report["total_transactions"], report["unique_customers"], report["model_type"]) == (1, 1, "unsupervised")
     assert report["customers_supplied"] is False
     with pytest.raises(UploadTypeError):

@@ -17,6 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from txwatch.plans import ingestion, investigation, modeling, profiling, reporting
+from txwatch.sources.store import TableStore
 
 MODULES = (profiling, investigation, ingestion, modeling, reporting)
 
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("txwatch").getOrCreate()
     if args.command == "score":
-        profiles = modeling.score_ledger_profiles(spark, args.data_dir, output_dir=args.output_dir)
+        profiles = modeling.score_ledger_profiles(spark, args.data_dir, TableStore(spark, args.output_dir))
         print(f"scored {profiles.count()} customers into {args.output_dir}")
         return 0
     result = job(args.job)(spark, args.data_dir)

@@ -41,6 +41,23 @@ def exact_mean(col: Column) -> Column:
     return F.try_divide(F.sum(col.cast(MONEY)).cast("double"), F.count(col).cast("double"))
 
 
+def exact_deviation(col: Column) -> Column:
+    """Sample deviation that doesn't depend on the order of summation; 0.0 below two values.
+
+    Values count in millionths, as whole numbers, whose sum S and sum of squares are exact. With the mean rounded to a whole number m, so is
+    sum((x - m)^2) = sum(x^2) - 2mS + nm^2. Where values are too large for that, plain floating-point sums are used.
+    """
+    unit = F.round(col.try_cast("decimal(24,6)") * 1_000_000).try_cast("decimal(18,0)")
+    n, total = F.count(unit).cast("decimal(18,0)"), F.sum(unit)
+    mean = F.round(F.try_divide(total, n)).try_cast("decimal(18,0)")
+    cross = F.try_multiply((2 * mean).cast("decimal(19,0)"), total.cast("decimal(38,0)"))
+    spread = F.try_add(F.try_subtract(F.try_sum(unit * unit), cross), F.try_multiply(n * mean, mean))
+    rest = (total - n * mean).cast("double")
+    variance = F.try_divide(F.greatest(spread.cast("double") - F.try_divide(rest * rest, n.cast("double")), F.lit(0.0)), F.count(unit).cast("double") - 1)
+    whole = spread.isNotNull() & (F.count(unit) == F.count(col))
+    return F.coalesce(F.when(whole, F.sqrt(variance) / 1e6).otherwise(F.stddev_samp(col)), F.lit(0.0))
+
+
 def round_half_up(col: Column, digits: int) -> Column:
     """Round half away from zero on the exact decimal value of a double."""
     return F.round(col.cast(MONEY), digits).cast("double")

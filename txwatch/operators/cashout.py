@@ -24,8 +24,8 @@ from txwatch.policy import Policy
 
 
 def order_columns(ledger: DataFrame) -> list[str]:
-    """The history order present in ``ledger``: timestamp, transaction_id, received_at."""
-    return [c for c in ("timestamp", "transaction_id", "received_at") if c in ledger.columns]
+    """The history order present in ``ledger``: time, transaction_id, then arrival or place in an upload."""
+    return [c for c in ("timestamp", "transaction_id", "received_at", "upload_file", "line_no") if c in ledger.columns]
 
 
 def _gap(policy: Policy) -> Column:

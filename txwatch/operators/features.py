@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.functions.expressions import exact_mean, high_risk, money_sum
+from txwatch.functions.expressions import exact_deviation, exact_mean, high_risk, money_sum
 from txwatch.operators.cashout import mark_rapid_cashouts
 from txwatch.policy import Policy
 
@@ -81,7 +81,7 @@ def customer_features(ledger: DataFrame, policy: Policy, band=None) -> DataFrame
         F.count("transaction_id").alias("total_tx_count"),
         money_sum(amount).alias("total_tx_volume"),
         exact_mean(amount).alias("avg_amount"),
-        F.coalesce(F.stddev_samp(amount), F.lit(0.0)).alias("std_amount"),
+        exact_deviation(amount).alias("std_amount"),
         F.max(amount).alias("max_amount"),
         F.count(F.when(in_band(band), F.lit(1))).alias("structuring_count"),
         F.sum("cashout_event").cast("long").alias("rapid_cashout_count"),
@@ -113,7 +113,7 @@ def customer_amount_stats(ledger: DataFrame) -> DataFrame:
         F.count("transaction_id").alias("total_tx_count"),
         money_sum(F.col("amount")).alias("total_tx_volume"),
         exact_mean(F.col("amount")).alias("avg_amount"),
-        F.coalesce(F.stddev_samp("amount"), F.lit(0.0)).alias("std_amount"),
+        exact_deviation(F.col("amount")).alias("std_amount"),
         F.max("amount").alias("max_amount"),
     )
 

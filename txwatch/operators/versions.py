@@ -33,6 +33,13 @@ def latest_upload_rows(parsed: DataFrame) -> DataFrame:
     return picked.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in ["upload_file", "line_no"] + others])
 
 
+def _latest_by_trimmed_id(current: DataFrame) -> DataFrame:
+    """One row per id without its outer spaces (``_key``), the latest received one."""
+    row = F.struct("received_at", *[F.col(c) for c in current.columns if c != "received_at"])
+    picked = current.groupBy(F.trim("transaction_id").alias("_key")).agg(F.max(row).alias("_v"))
+    return picked.select("_key", *[F.col("_key" if c == "transaction_id" else f"_v.{c}").alias(c) for c in current.columns])
+
+
 def merge_upload(current: DataFrame, parsed_upload: DataFrame) -> DataFrame:
     """Upsert conformed upload rows into the current-version ledger by trimmed transaction_id."""
     up = latest_upload_rows(parsed_upload).select(
@@ -41,7 +48,7 @@ def merge_upload(current: DataFrame, parsed_upload: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"u_{c}") for c in ("customer_id", "timestamp", "amount", "transaction_type",
                                               "channel", "destination_account", "country_code", "is_laundering")],
     )
-    led = current.withColumn("_key", F.trim(F.col("transaction_id")))
+    led = _latest_by_trimmed_id(current)
     joined = led.join(up, "_key", "full_outer")
     in_ledger = F.col("transaction_id").isNotNull()
     in_upload = F.col("u_id").isNotNull()
@@ -66,12 +73,3 @@ def merge_upload(current: DataFrame, parsed_upload: DataFrame) -> DataFrame:
         F.when(in_ledger & ~in_upload, F.col("received_at")).alias("received_at"),
         origin.alias("origin"),
     )
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` (the committer publishes it only when every task succeeded)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-

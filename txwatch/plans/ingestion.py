@@ -1,7 +1,7 @@
 """Ingestion, versioning and sampling jobs over a data folder.
 
-Each function takes ``(spark, data_dir, ...)``. Jobs that persist results
-take an ``output`` folder; without one they only return the DataFrame.
+Each function takes ``(spark, data_dir, ...)``. Jobs whose purpose is a table write it to a ``TableStore``, by
+default one of their own below the warehouse folder, and return it as read from there.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from txwatch.operators import ledger_views as views
 from txwatch.operators import versions
 from txwatch.policy import DEFAULT_POLICY, Policy
 from txwatch.sources import feeds, sampling, upload
+from txwatch.sources.store import TableStore
 from txwatch.sources.tables import read_ledger, read_table
 
 
@@ -44,12 +45,12 @@ def ingest_foreign_feeds(
     spark: SparkSession,
     data_dir: str,
     tables: tuple[str, ...] = ("mobile_money_feed", "bank_wire_feed"),
-    output: str | None = None,
+    store: TableStore | None = None,
 ) -> DataFrame:
     """Recognise each feed's layout from its header, normalise and union them.
 
-    Unknown or empty tables are skipped and listed in the returned frame's
-    ``skipped`` attribute; with ``output`` the unified ledger is written there.
+    Writes the unified ledger (table ``ledger``) and the names of unknown or empty tables with the reason they were left
+    out (``skipped``).
     """
     frames = {name: read_table(spark, data_dir, name) for name in tables}
     unified, skipped = feeds.ingest_tables(frames)
@@ -60,33 +61,28 @@ def ingest_foreign_feeds(
             "transaction_type string, channel string, destination_account string, country_code string, "
             "is_laundering int, source string",
         )
-    if output is not None:
-        versions.write_table(unified, output)
-        unified = spark.read.parquet(output)
-    unified.skipped = skipped
-    return unified
+    store = store or TableStore.of_job(spark, "foreign-feeds", data_dir)
+    store.replace(ledger=unified, skipped=spark.createDataFrame(skipped, "name string, reason string"))
+    return store.read("ledger")
 
 
-def conform_ledger_upload(
-    spark: SparkSession, data_dir: str, quarantine: str | None = None, report: str | None = None
-) -> DataFrame:
-    """Typed ledger rows of the branch upload; unparsable rows go to ``quarantine``."""
+def conform_ledger_upload(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Typed ledger rows of the branch upload (table ``rows``).
+
+    Also writes the rows that can't be parsed (``quarantine``) and the counts per file (``files``).
+    """
     raw = read_table(spark, data_dir, "ledger_upload")
     good, bad = upload.conform_ledger_upload(raw)
-    if quarantine is not None:
-        versions.write_table(bad, quarantine)
-    if report is not None:
-        versions.write_table(upload.upload_report(raw), report)
-    return good
+    store = store or TableStore.of_job(spark, "upload", data_dir)
+    store.replace(rows=good, quarantine=bad, files=upload.upload_report(raw))
+    return store.read("rows")
 
 
-def dedupe_ledger_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The current version (latest received_at) of every transaction."""
-    current = versions.dedupe_ledger_versions(read_ledger(spark, data_dir))
-    if output is not None:
-        versions.write_table(current, output)
-        return spark.read.parquet(output)
-    return current
+def dedupe_ledger_versions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The current version (latest received_at) of every transaction (table ``ledger``)."""
+    store = store or TableStore.of_job(spark, "current-ledger", data_dir)
+    store.replace(ledger=versions.dedupe_ledger_versions(read_ledger(spark, data_dir)))
+    return store.read("ledger")
 
 
 def customer_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,19 +95,16 @@ def behavior_shift(spark: SparkSession, data_dir: str, days: int = 30) -> DataFr
     return activity.behavior_shift(versions.dedupe_ledger_versions(read_ledger(spark, data_dir)), days)
 
 
-def merge_upload_into_ledger(
-    spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
-) -> DataFrame:
-    """Upsert the conformed branch upload into the current ledger by transaction_id."""
+def merge_upload_into_ledger(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Upsert the conformed branch upload into the current ledger by transaction_id.
+
+    The merged ledger (table ``ledger``) and the rows that can't be parsed (``quarantine``) are replaced together.
+    """
     current = versions.dedupe_ledger_versions(read_ledger(spark, data_dir))
     good, bad = upload.conform_ledger_upload(read_table(spark, data_dir, "ledger_upload"))
-    merged = versions.merge_upload(current, good)
-    if quarantine is not None:
-        versions.write_table(bad, quarantine)
-    if output is not None:
-        versions.write_table(merged, output)
-        return spark.read.parquet(output)
-    return merged
+    store = store or TableStore.of_job(spark, "merged-ledger", data_dir)
+    store.replace(ledger=versions.merge_upload(current, good), quarantine=bad)
+    return store.read("ledger")
 
 
 def derive_customers(spark: SparkSession, data_dir: str) -> DataFrame:

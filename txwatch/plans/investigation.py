@@ -17,6 +17,7 @@ from txwatch.operators import stress
 from txwatch.operators.profiles import risk_profiles as _profiles
 from txwatch.operators.windows import date_range, trailing_days
 from txwatch.policy import DEFAULT_POLICY, Policy
+from txwatch.sources.store import TableStore
 from txwatch.sources.tables import read_customers, read_ledger, read_table
 
 
@@ -159,10 +160,13 @@ def enrich_profiles(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT
     )
 
 
-def sync_risk_rating(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Master rows with risk_rating set to the computed tier where the customer transacts."""
+def sync_risk_rating(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY,
+                     store: TableStore | None = None) -> DataFrame:
+    """Master rows with risk_rating set to the computed tier where the customer transacts (table ``customers``)."""
     ledger, customers = _ledger_and_customers(spark, data_dir)
-    return views.sync_risk_rating(customers, _profiles(ledger, policy))
+    store = store or TableStore.of_job(spark, "ratings", data_dir)
+    store.replace(customers=views.sync_risk_rating(customers, _profiles(ledger, policy)))
+    return store.read("customers")
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 ``fit_or_load`` decides whether a saved model can be reused: it computes the
 order-free fingerprint of features, labels and parameters and reuses a model
-whose stored fingerprint matches (from ``model_dir`` or fitted earlier in the
-same session); otherwise it fits and, given ``model_dir``, saves.
+whose fingerprint matches, from a table store or fitted earlier in the same session; otherwise it fits.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from txwatch.ml import model as M
 from txwatch.operators import features as feat
 from txwatch.operators.scoring import score_features
 from txwatch.policy import DEFAULT_POLICY, Policy
-from txwatch.sources.tables import read_customers, read_ledger
+from txwatch.sources.store import TableStore, Update
+from txwatch.sources.tables import read_customers, read_ledger, read_table
 
 INLINE_FEATURES = [
     "total_tx_count",
@@ -28,8 +28,9 @@ INLINE_FEATURES = [
     "distinct_destination_accounts",
 ]
 
-# Models fitted in this session, by fingerprint.
+# The last models fitted in this session, by fingerprint.
 _SESSION_MODELS: dict[str, M.RiskModel] = {}
+SESSION_MODELS_KEPT = 4
 
 
 def _inputs(spark: SparkSession, data_dir: str, policy: Policy):
@@ -38,23 +39,30 @@ def _inputs(spark: SparkSession, data_dir: str, policy: Policy):
     return ledger, features, feat.customer_labels(ledger)
 
 
-def fit_or_load(spark, features, labels, params: M.ModelParams, model_dir: str | None = None):
-    """``(model, reused)`` for these features, labels and parameters."""
+def load_model(store: TableStore) -> M.RiskModel | None:
+    """The store's current model; None if it has none."""
+    path = store.path("model")
+    return M.RiskModel.load(store.spark, path) if path else None
+
+
+def save_model(new: Update, model: M.RiskModel) -> None:
+    """Adds the model to an update of a table store."""
+    model.save(new.spark, new.folder("model"))
+
+
+def fit_or_load(spark, features, labels, params: M.ModelParams, store: TableStore | None = None, refit: bool = False):
+    """``(model, saved)`` for these features, labels and parameters; ``saved`` says that it is the store's own."""
     fp, _ = M.fingerprint(features, labels, params)
-    if model_dir is not None:
-        saved = M.RiskModel.load(spark, model_dir)
-        if saved is not None and saved.fingerprint == fp:
-            return saved, True
-    if fp in _SESSION_MODELS:
-        model = _SESSION_MODELS[fp]
-        reused = True
-    else:
+    saved = load_model(store) if store else None
+    if saved is not None and saved.fingerprint == fp:
+        return saved, True
+    model = None if refit else _SESSION_MODELS.get(fp)
+    if model is None:
         model = M.fit_risk_model(features, labels, params, fp)
         _SESSION_MODELS[fp] = model
-        reused = False
-    if model_dir is not None:
-        model.save(spark, model_dir)
-    return model, reused
+        for old in list(_SESSION_MODELS)[:-SESSION_MODELS_KEPT]:
+            del _SESSION_MODELS[old]
+    return model, False
 
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str, params: M.ModelParams = M.ModelParams(),
@@ -140,17 +148,26 @@ def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 10, para
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def fit_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+def fit_risk_model(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                    params: M.ModelParams = M.ModelParams(), policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Mode, model type, counts and metrics (or the fallback reason) of the fitted model."""
+    """Mode, model type, counts and metrics (or the fallback reason) of the fitted model.
+
+    Saves the model (``model``) and this report (``report``), unless the store's model still fits.
+    """
     _, features, labels = _inputs(spark, data_dir, policy)
-    model, _ = fit_or_load(spark, features, labels, params, model_dir)
+    store = store or TableStore.of_job(spark, "model", data_dir)
+    model, saved = fit_or_load(spark, features, labels, params, store)
     r = model.report()
-    return spark.createDataFrame(
+    report = spark.createDataFrame(
         [(r["mode"], r["model_type"], r["n_customers"], r["n_positive"], r["auc"], r["f1"], r["fallback_reason"])],
         "mode string, model_type string, n_customers bigint, n_positive bigint, auc double, f1 double, "
         "fallback_reason string",
     )
+    if not saved:
+        with store.update() as new:
+            save_model(new, model)
+            new.write("report", report)
+    return store.read("report")
 
 
 def hybrid_ml_score(spark: SparkSession, data_dir: str, params: M.ModelParams = M.ModelParams(),
@@ -161,39 +178,33 @@ def hybrid_ml_score(spark: SparkSession, data_dir: str, params: M.ModelParams =
     return M.hybrid_ml_score(model, features)
 
 
-def feature_fingerprint(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+def feature_fingerprint(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                         params: M.ModelParams = M.ModelParams(), policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Order-free content hash of features, labels and parameters, and whether a saved model matches."""
+    """Order-free content hash of features, labels and parameters, and whether the model that ``fit_risk_model`` saved matches."""
     _, features, labels = _inputs(spark, data_dir, policy)
     fp, n = M.fingerprint(features, labels, params)
-    saved = M.RiskModel.load(spark, model_dir) if model_dir is not None else None
+    saved = load_model(store or TableStore.of_job(spark, "model", data_dir))
     reuse = saved is not None and saved.fingerprint == fp
     return spark.createDataFrame([(fp, n, reuse)], "fingerprint string, row_count bigint, reuse boolean")
 
 
-def scored_profiles(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                    params: M.ModelParams = M.ModelParams(), policy: Policy = DEFAULT_POLICY):
+def scored_profiles(spark: SparkSession, data_dir: str, params: M.ModelParams = M.ModelParams(), policy: Policy = DEFAULT_POLICY):
     """``(profiles, model, reused)`` with the fitted model score."""
     _, features, labels = _inputs(spark, data_dir, policy)
-    model, reused = fit_or_load(spark, features, labels, params, model_dir)
+    model, reused = fit_or_load(spark, features, labels, params)
     ml = M.hybrid_ml_score(model, features).persist()
     return score_features(features, policy, ml), model, reused
 
 
-def score_ledger_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+def score_ledger_profiles(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                           params: M.ModelParams = M.ModelParams(), policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Start-up job: features, fitted (or reused) model score, rules and tiers per customer.
 
-    With ``output_dir`` it writes ``profiles``, ``customers_synced`` and the
-    model (``model``, reused when the fingerprint matches), replacing any
-    earlier output.
+    Writes ``profiles``, ``customers_synced``, ``model`` and ``model_report``.
     """
     from txwatch.plans.scoring_job import run_scoring
 
-    if output_dir is not None:
-        return run_scoring(spark, data_dir, output_dir, params, policy)
-    profiles, _, _ = scored_profiles(spark, data_dir, None, params, policy)
-    return profiles
+    return run_scoring(spark, data_dir, store or TableStore.of_job(spark, "scores", data_dir), params, policy)
 
 
 def behavior_anomaly_ranking(spark: SparkSession, data_dir: str, customer_id: str | None = None,
@@ -201,7 +212,7 @@ def behavior_anomaly_ranking(spark: SparkSession, data_dir: str, customer_id: st
     """Customers ranked by model score, or one customer's score and counts."""
     from txwatch.functions.ranking import global_rank
 
-    profiles, _, _ = scored_profiles(spark, data_dir, None, params, policy)
+    profiles, _, _ = scored_profiles(spark, data_dir, params, policy)
     cols = ["customer_id", "ml_score", "total_tx_count", "structuring_count", "rapid_cashout_count"]
     ranked = global_rank(profiles.select(*cols), [F.col("ml_score").desc(), F.col("customer_id").asc()])
     if customer_id is not None:
@@ -209,12 +220,12 @@ def behavior_anomaly_ranking(spark: SparkSession, data_dir: str, customer_id: st
     return ranked.select(*cols, "rank")
 
 
-
-def refresh_ledger(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+def refresh_ledger(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                    with_customers: bool = True, params: M.ModelParams = M.ModelParams(),
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Replace the ledger (and customers) with the folder's tables, rescore and report."""
+    """Replace the stored ledger (and customers) with the folder's tables, rescore and report."""
     from txwatch.plans.scoring_job import refresh_ledger as refresh
 
     customers = read_customers(spark, data_dir) if with_customers else None
-    return refresh(spark, read_ledger(spark, data_dir), customers, store_dir, params, policy)
+    store = store or TableStore.of_job(spark, "refreshed", data_dir)
+    return refresh(read_table(spark, data_dir, "txn_ledger"), customers, store, params, policy)

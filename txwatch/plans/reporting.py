@@ -16,7 +16,7 @@ from txwatch.operators.profiles import windowed_risk_profiles
 from txwatch.operators.windows import trailing_days
 from txwatch.functions.ranking import global_rank
 from txwatch.policy import DEFAULT_POLICY, Policy
-from txwatch.sources.tables import read_customers, read_ledger, read_table
+from txwatch.sources.tables import read_csv, read_customers, read_ledger, read_table
 
 REPORT_MATCHES = ("exact", "padded")
 
@@ -188,12 +188,13 @@ def _export(spark: SparkSession, data_dir: str, fmt: str, output_dir: str | None
                 .option("header", True)
                 .option("nullValue", "")
                 .option("emptyValue", "")
+                .option("escape", '"')
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
                 .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
                 .csv(path)
             )
-            written = spark.read.option("header", True).csv(path).count()
+            written = read_csv(spark, path).count()
         else:
             # ISO timestamps with all six fraction digits, so reading back loses nothing.
             df.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)

@@ -84,14 +84,19 @@ def validate_ledger(df: DataFrame) -> list[str]:
 EXTERNAL_ACCOUNT = "ACC-EXTERNAL"
 
 
+def read_csv(spark: SparkSession, paths) -> DataFrame:
+    """CSV files with a header as text, every value as it was written: line breaks, quotes and outer spaces included."""
+    raw = spark.read.csv(paths, header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return raw.toDF(*[c.strip() for c in raw.columns])
+
+
 def read_ledger_csv(spark: SparkSession, paths) -> DataFrame:
     """A standard-layout ledger CSV (with header) read as text and typed leniently.
 
     Columns are selected by name; values that do not parse become null
     (``try_cast``), and missing standard columns are added by ``conform_ledger``.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    raw = read_csv(spark, paths)
     typed = []
     for field in LEDGER_SCHEMA.fields:
         if field.name in raw.columns:
@@ -114,8 +119,7 @@ def conform_ledger(df: DataFrame) -> DataFrame:
 
 def read_customers_csv(spark: SparkSession, paths) -> DataFrame:
     """A customer master CSV (with header), typed leniently."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    raw = read_csv(spark, paths)
     typed = [
         F.col(f.name).try_cast(f.dataType).alias(f.name) for f in CUSTOMER_SCHEMA.fields if f.name in raw.columns
     ]
