@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from txwatch.ml import model as M
 from txwatch.ml.forest import fit_isolation_forest, scaled_anomaly
+from txwatch.ml.walk_forward import walk_forward_evaluation
 from txwatch.operators.features import MODEL_FEATURES
+from txwatch.policy import DEFAULT_POLICY
+from txwatch.sources.tables import read_ledger
 
 
 def _features(spark, n=120, outliers=3, seed=42):
@@ -93,3 +97,19 @@ def test_fingerprint_changes_with_content(spark):
     c, _ = M.fingerprint(f.limit(29), labels, p)
     d, _ = M.fingerprint(f, labels, M.ModelParams(trees=10))
     assert n == 30 and a == b and a != c and a != d
+
+
+def test_walk_forward_learns_from_earlier_months_only(spark, small_dir):
+    params = M.ModelParams(forest_trees=10, fallback_trees=5)
+    ledger = read_ledger(spark, small_dir)
+    found = walk_forward_evaluation(ledger, DEFAULT_POLICY, params).collect()
+    assert [str(r["month"]) for r in found][:2] == ["2025-08-01", "2025-09-01"]
+    examples = ledger.selectExpr("customer_id", "trunc(timestamp, 'month') as month").distinct()
+    for row in found:
+        assert row["test_examples"] == examples.where(F.col("month") == row["month"]).count()
+        assert row["train_examples"] == examples.where(F.col("month") < row["month"]).count()
+        assert (row["mode"] == "supervised") == (row["train_positives"] >= 10) == (row["f1"] is not None)
+        assert 0 <= row["auc"] <= 1
+    changed = ledger.withColumn("amount", F.when(F.col("timestamp") >= "2025-10-01", 1.0).otherwise(F.col("amount")))
+    assert walk_forward_evaluation(changed, DEFAULT_POLICY, params).collect()[:2] == found[:2]
+    assert walk_forward_evaluation(ledger.limit(0), DEFAULT_POLICY, params).count() == 0

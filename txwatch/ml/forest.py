@@ -166,12 +166,9 @@ def fit_isolation_forest(
     # fewer than m (its root is smaller), widen the cut and refit.
     share = min(1.0, 4.0 * m / n)
     while True:
-        trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
-        cand = (
-            x.select("*", trees)
-            .withColumn("_key", _hash_key(seed, F.col("tree")))
-            .where(F.col("_key") < F.lit(share))
-        )
+        # A customer gets a row only for the trees that may draw it.
+        drawn = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: _hash_key(seed, tree) < F.lit(share))
+        cand = x.select("*", F.explode(drawn).alias("tree")).withColumn("_key", _hash_key(seed, F.col("tree")))
         # At most a few times m rows per tree survive the cut, so this window is small.
         by_tree = Window.partitionBy("tree").orderBy("_key", "customer_id")
         ranked = cand.withColumn("_rn", F.row_number().over(by_tree)).where(F.col("_rn") <= m)

@@ -21,6 +21,17 @@ from txwatch.functions.ranking import global_rank, top_k
 from txwatch.operators.profiles import first_names, risk_profiles, windowed_risk_profiles
 from txwatch.policy import Policy
 
+# What a customer's profile must show to be found by a search.
+CONDITIONS = {
+    "structuring_search": "structuring_count > 0",
+    "velocity_search": "rapid_cashout_count > 0",
+    "jurisdiction_search": "high_risk_country_tx_count > 0",
+    "cash_activity_search": "cash_count > 0 or structuring_count > 0 or rapid_cashout_count > 0",
+    "daily_monitoring": "risk_level in ('HIGH', 'MEDIUM')",
+    "suspicious_subjects": "risk_level in ('HIGH', 'MEDIUM')",
+    "escalation_queue": "risk_level = 'HIGH'",
+}
+
 SUBJECT_COLUMNS = ["customer_id", "customer_name", "composite_risk_score", "risk_level", "rank"]
 
 
@@ -72,7 +83,7 @@ def structuring_search(ledger, customers, policy, days=None, start_date=None, en
     """Windowed: customers with structuring in the slice, highest composite first."""
     _, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     return subject_list(
-        prof, customers, F.col("structuring_count") > 0, by_composite(), ["structuring_count"], policy, fallback=True
+        prof, customers, F.expr(CONDITIONS["structuring_search"]), by_composite(), ["structuring_count"], policy, fallback=True
     )
 
 
@@ -80,7 +91,7 @@ def velocity_search(ledger, customers, policy, days=None, start_date=None, end_d
     """Windowed: customers with a rapid cash-out in the slice, highest composite first."""
     _, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     return subject_list(
-        prof, customers, F.col("rapid_cashout_count") > 0, by_composite(), ["rapid_cashout_count"], policy, fallback=True
+        prof, customers, F.expr(CONDITIONS["velocity_search"]), by_composite(), ["rapid_cashout_count"], policy, fallback=True
     )
 
 
@@ -113,14 +124,14 @@ def large_amount_search(
     )
 
 
-def jurisdiction_search(ledger, customers, policy, days=None):
-    """Trailing window: customers with high-risk jurisdiction rows, by high-risk volume."""
-    _, prof = windowed_risk_profiles(ledger, policy, days)
+def jurisdiction_search(ledger, customers, policy, days=None, start_date=None, end_date=None):
+    """Windowed: customers with high-risk jurisdiction rows, by high-risk volume."""
+    _, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     order = [F.col("high_risk_country_volume").desc(), F.col("customer_id").asc()]
     return subject_list(
         prof,
         customers,
-        F.col("high_risk_country_tx_count") > 0,
+        F.expr(CONDITIONS["jurisdiction_search"]),
         order,
         ["high_risk_country_tx_count", "high_risk_country_volume"],
         policy,
@@ -191,14 +202,19 @@ def repeated_below_threshold(ledger, customers, policy, max_amount: float, min_c
     )
 
 
-def frequent_transactors(ledger, customers, policy, n: int = 5, profiles=None):
-    """Customers with many structuring rows, or many rows of moderate mean size, by volume."""
-    prof = profiles if profiles is not None else risk_profiles(ledger, policy)
+def transacts_often(ledger: DataFrame, n: int) -> Column:
+    """True for profiles with ``n`` structuring rows, or ``n`` rows whose mean lies below the ledger's largest amount."""
     top = ledger.agg(F.max("amount").alias("m")).first()["m"]
     moderate = (F.col("total_tx_count") >= n) & (
         F.lit(False) if top is None else (F.col("avg_amount") < F.lit(0.99 * top))
     )
-    pred = (F.col("structuring_count") >= n) | F.coalesce(moderate, F.lit(False))
+    return (F.col("structuring_count") >= n) | F.coalesce(moderate, F.lit(False))
+
+
+def frequent_transactors(ledger, customers, policy, n: int = 5, profiles=None):
+    """Customers with many structuring rows, or many rows of moderate mean size, by volume."""
+    prof = profiles if profiles is not None else risk_profiles(ledger, policy)
+    pred = transacts_often(ledger, n)
     order = [F.col("total_tx_volume").desc(), F.col("customer_id").asc()]
     return subject_list(prof, customers, pred, order, ["total_tx_volume", "total_tx_count", "structuring_count"], policy)
 
@@ -212,7 +228,7 @@ def risk_level_filter(ledger, customers, policy, risk_level: str = "HIGH", profi
 def suspicious_subjects(ledger, customers, policy, profiles=None):
     """HIGH and MEDIUM customers, highest composite first."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
-    return subject_list(prof, customers, F.col("risk_level").isin("HIGH", "MEDIUM"), by_composite(), [], policy)
+    return subject_list(prof, customers, F.expr(CONDITIONS["suspicious_subjects"]), by_composite(), [], policy)
 
 
 def score_range_filter(ledger, customers, policy, min_score=None, max_score=None, profiles=None):
@@ -226,9 +242,9 @@ def score_range_filter(ledger, customers, policy, min_score=None, max_score=None
     return subject_list(prof, customers, pred, by_composite(), [], policy)
 
 
-def daily_monitoring(ledger, customers, policy, days=1):
-    """HIGH and MEDIUM customers of the last ``days`` slice, with tier counts and slice totals."""
-    part, prof = windowed_risk_profiles(ledger, policy, days)
+def daily_monitoring(ledger, customers, policy, days=1, start_date=None, end_date=None):
+    """HIGH and MEDIUM customers of the last ``days`` (or a date range), with tier counts and slice totals."""
+    part, prof = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     tiers = prof.agg(
         F.count(F.when(F.col("risk_level") == "HIGH", 1)).alias("high_count"),
         F.count(F.when(F.col("risk_level") == "MEDIUM", 1)).alias("medium_count"),
@@ -236,7 +252,7 @@ def daily_monitoring(ledger, customers, policy, days=1):
     ).first()
     totals = part.agg(F.count(F.lit(1)).alias("slice_rows"), money_sum(F.col("amount")).alias("slice_volume")).first()
     listed = subject_list(
-        prof, customers, F.col("risk_level").isin("HIGH", "MEDIUM"), by_composite(), [], policy, fallback=True
+        prof, customers, F.expr(CONDITIONS["daily_monitoring"]), by_composite(), [], policy, fallback=True
     )
     return listed.select(
         "*",
@@ -257,7 +273,7 @@ def cash_activity_search(ledger, customers, policy, days=None, start_date=None,
     joined = prof.join(cash, "customer_id", "left").withColumn("cash_count", F.coalesce(F.col("cash_count"), F.lit(0)).cast("long")).withColumn(
         "cash_volume", F.coalesce(F.col("cash_volume"), F.lit(0.0))
     )
-    pred = (F.col("cash_count") > 0) | (F.col("structuring_count") > 0) | (F.col("rapid_cashout_count") > 0)
+    pred = F.expr(CONDITIONS["cash_activity_search"])
     order = [F.col("structuring_count").desc(), F.col("composite_risk_score").desc(), F.col("customer_id").asc()]
     return subject_list(
         joined, customers, pred, order, ["structuring_count", "cash_count", "cash_volume"], policy, fallback=True
@@ -268,7 +284,7 @@ def escalation_queue(ledger, customers, policy, customer_id: str | None = None,
     """HIGH customers queued for a SAR, or the decision for one named customer."""
     prof = profiles if profiles is not None else risk_profiles(ledger, policy)
     if customer_id is None:
-        out = subject_list(prof, customers, F.col("risk_level") == "HIGH", by_composite(), ["recommended_action"], policy)
+        out = subject_list(prof, customers, F.expr(CONDITIONS["escalation_queue"]), by_composite(), ["recommended_action"], policy)
         return out.withColumn("decision", F.lit("FILE_SAR"))
     spark = ledger.sparkSession
     req = spark.createDataFrame([(customer_id,)], "customer_id string")

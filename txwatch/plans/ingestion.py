@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.expressions import money_sum
-from txwatch.operators import activity
+from txwatch.operators import activity, flows
 from txwatch.operators import features as feat
 from txwatch.operators import ledger_views as views
 from txwatch.operators import versions
 from txwatch.policy import DEFAULT_POLICY, Policy
 from txwatch.sources import feeds, sampling, upload
 from txwatch.sources.store import TableStore
-from txwatch.sources.tables import read_ledger, read_table
+from txwatch.sources.tables import read_customers, read_ledger, read_table
 
 
 def normalize_paysim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,21 @@ def merge_upload_into_ledger(spark: SparkSession, data_dir: str, store: TableSto
     return store.read("ledger")
 
 
+def currency_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency transaction reports that are due."""
+    return activity.currency_reports(versions.dedupe_ledger_versions(read_ledger(spark, data_dir)), read_customers(spark, data_dir))
+
+
+def peer_group_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' turnover against that of their occupation."""
+    return activity.peer_group_outliers(versions.dedupe_ledger_versions(read_ledger(spark, data_dir)), read_customers(spark, data_dir))
+
+
+def trace_laundered_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that the inter-bank feed's laundering payments may have reached."""
+    return flows.trace_laundered_funds(feeds.wire_payments(read_table(spark, data_dir, "bank_wire_feed")))
+
+
 def derive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A customer table built from the ledger's distinct ids."""
     return views.derive_customers(read_ledger(spark, data_dir))

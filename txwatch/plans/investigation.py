@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txwatch.operators import backtest, evidence
 from txwatch.operators import ledger_views as views
 from txwatch.operators import searches as S
 from txwatch.operators import stress
@@ -46,10 +47,11 @@ def large_amount_search(spark: SparkSession, data_dir: str, days=None, start_dat
     return S.large_amount_search(ledger, customers, policy, days, start_date, end_date, min_amount, max_amount)
 
 
-def jurisdiction_search(spark: SparkSession, data_dir: str, days=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Trailing window: customers with high-risk jurisdiction activity, by high-risk volume."""
+def jurisdiction_search(spark: SparkSession, data_dir: str, days=None, start_date=None, end_date=None,
+                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Windowed: customers with high-risk jurisdiction activity, by high-risk volume."""
     ledger, customers = _ledger_and_customers(spark, data_dir)
-    return S.jurisdiction_search(ledger, customers, policy, days)
+    return S.jurisdiction_search(ledger, customers, policy, days, start_date, end_date)
 
 
 def country_search(spark: SparkSession, data_dir: str, country_code: str = "AE", days=None,
@@ -100,10 +102,11 @@ def score_range_filter(spark: SparkSession, data_dir: str, min_score=None, max_s
     return S.score_range_filter(ledger, customers, policy, min_score, max_score)
 
 
-def daily_monitoring(spark: SparkSession, data_dir: str, days=1, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """HIGH and MEDIUM customers of the last day's rescored slice, with tier counts and totals."""
+def daily_monitoring(spark: SparkSession, data_dir: str, days=1, start_date=None, end_date=None,
+                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """HIGH and MEDIUM customers of the last day (or a date range), rescored, with tier counts and totals."""
     ledger, customers = _ledger_and_customers(spark, data_dir)
-    return S.daily_monitoring(ledger, customers, policy, days)
+    return S.daily_monitoring(ledger, customers, policy, days, start_date, end_date)
 
 
 def cash_activity_search(spark: SparkSession, data_dir: str, days=None, start_date=None, end_date=None,
@@ -160,6 +163,17 @@ def enrich_profiles(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT
     )
 
 
+def search_evidence(spark: SparkSession, data_dir: str, days=None, start_date=None, end_date=None,
+                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The twenty most suspicious transactions behind every analyst search."""
+    return evidence.search_evidence(*_ledger_and_customers(spark, data_dir), policy, days, start_date, end_date)
+
+
+def detection_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """True and false positives of every rule, tier and structuring scenario."""
+    return backtest.detection_backtest(read_ledger(spark, data_dir), read_table(spark, data_dir, "stress_scenarios"), policy)
+
+
 def sync_risk_rating(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY,
                      store: TableStore | None = None) -> DataFrame:
     """Master rows with risk_rating set to the computed tier where the customer transacts (table ``customers``)."""

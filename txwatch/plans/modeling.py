@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txwatch.ml import forest as iforest
 from txwatch.ml import model as M
+from txwatch.ml import walk_forward
 from txwatch.operators import features as feat
 from txwatch.operators.scoring import score_features
 from txwatch.policy import DEFAULT_POLICY, Policy
@@ -220,6 +221,12 @@ def behavior_anomaly_ranking(spark: SparkSession, data_dir: str, customer_id: st
     return ranked.select(*cols, "rank")
 
 
+def walk_forward_evaluation(spark: SparkSession, data_dir: str, params: M.ModelParams = M.ModelParams(),
+                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Month by month, how well a model fitted on the past finds the month's laundering customers."""
+    return walk_forward.walk_forward_evaluation(read_ledger(spark, data_dir), policy, params)
+
+
 def refresh_ledger(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                    with_customers: bool = True, params: M.ModelParams = M.ModelParams(),
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -662,3 +662,82 @@ INGEST_FOREIGN_FEEDS = (
 )
 
 PARTIAL = PARTIAL | {"ingest_foreign_feeds"}
+
+CURRENCY_REPORTS = f"""
+WITH cur AS ({DEDUPE_LEDGER_VERSIONS}),
+cash AS (
+  SELECT upper(trim(customer_id)) AS customer_id, timestamp::DATE AS day, amount,
+    CASE WHEN lower(trim(transaction_type)) IN ('deposit', 'cash deposit') THEN 'in' ELSE 'out' END AS direction
+  FROM cur
+  WHERE lower(trim(transaction_type)) IN ('deposit', 'cash deposit', 'withdrawal', 'cash withdrawal') AND amount > 0 AND isfinite(amount)
+),
+master AS (SELECT upper(trim(customer_id)) AS customer_id, min(customer_name) AS customer_name FROM customer_master GROUP BY 1)
+SELECT c.customer_id, day, direction, customer_name, count(*)::BIGINT AS tx_count,
+  round(sum(amount::DECIMAL(28, 8)), 2)::DOUBLE AS cash_total, max(amount) AS largest_amount, max(amount) <= 10000 AS is_split
+FROM cash c LEFT JOIN master USING (customer_id)
+GROUP BY ALL HAVING round(sum(amount::DECIMAL(28, 8)), 2) > 10000"""
+
+PEER_GROUP_OUTLIERS = f"""
+WITH cur AS ({DEDUPE_LEDGER_VERSIONS}),
+volume AS (
+  SELECT customer_id, round(coalesce(sum(amount::DECIMAL(28, 8)), 0), 2)::DOUBLE AS total_volume FROM cur GROUP BY customer_id
+),
+job AS (
+  SELECT customer_id, occupation FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY customer_name, occupation NULLS LAST) AS rn FROM customer_master)
+  WHERE rn = 1
+),
+member AS (
+  SELECT customer_id, total_volume, coalesce(nullif(lower(trim(occupation)), ''), 'unknown') AS peer_group
+  FROM volume LEFT JOIN job USING (customer_id)
+),
+peer AS (
+  SELECT peer_group, count(*)::BIGINT AS peer_count, quantile_cont(total_volume, 0.5) AS peer_median,
+    quantile_cont(total_volume, 0.95) AS peer_p95
+  FROM member GROUP BY peer_group
+)
+SELECT customer_id, peer_group, total_volume, peer_count, peer_median, peer_p95,
+  CASE WHEN peer_median > 0 THEN total_volume / peer_median END AS times_median, total_volume > peer_p95 AS is_outlier
+FROM member JOIN peer USING (peer_group)"""
+
+TRACE_LAUNDERED_FUNDS = r"""
+WITH RECURSIVE paid AS (
+  SELECT row_number() OVER () AS id, from_account, to_account, is_laundering = 1 AS labelled,
+    try_strptime(timestamp, '%Y/%m/%d %H:%M') AS sent_at
+  FROM bank_wire_feed
+  WHERE to_account IS NOT NULL AND regexp_matches(timestamp, '^\d{4}/\d{2}/\d{2} \d{2}:\d{2}$')
+    AND try_strptime(timestamp, '%Y/%m/%d %H:%M') IS NOT NULL
+),
+tainted AS (
+  SELECT id, to_account, sent_at, 0 AS step FROM paid WHERE labelled
+  UNION
+  SELECT p.id, p.to_account, p.sent_at, t.step + 1
+  FROM tainted t JOIN paid p ON p.from_account = t.to_account AND p.sent_at > t.sent_at AND NOT p.labelled
+),
+least AS (SELECT id, to_account, sent_at, min(step) AS step FROM tainted GROUP BY ALL)
+SELECT to_account AS account, min(step)::INT AS hops, min(sent_at) AS first_exposed_at, count(*)::BIGINT AS tainted_received
+FROM least GROUP BY to_account"""
+
+DETECTION_BACKTEST = _profiles() + f""",
+labels AS ({CUSTOMER_LABELS}),
+sc AS (SELECT scenario_id, lower_bound, coalesce(upper_bound, 9999.0) AS upper_bound FROM stress_scenarios),
+flagged AS (
+  SELECT * FROM (SELECT customer_id, unnest([
+    {{'detector': 'rule_structuring', 'hit': rule_structuring}}, {{'detector': 'rule_velocity', 'hit': rule_velocity}},
+    {{'detector': 'rule_high_volume', 'hit': rule_high_volume}}, {{'detector': 'rule_high_risk_country', 'hit': rule_high_risk_country}},
+    {{'detector': 'rule_smurfing_fan_in', 'hit': rule_smurfing_fan_in}}, {{'detector': 'HIGH', 'hit': risk_level = 'HIGH'}},
+    {{'detector': 'HIGH_OR_MEDIUM', 'hit': risk_level <> 'LOW'}}], recursive := true) FROM prof)
+  UNION ALL
+  SELECT t.customer_id, 'scenario:' || scenario_id, true
+  FROM sc JOIN txn_ledger t ON t.amount BETWEEN sc.lower_bound AND sc.upper_bound
+  GROUP BY scenario_id, t.customer_id HAVING count(*) >= 3
+),
+detectors AS (SELECT DISTINCT detector FROM flagged UNION SELECT 'scenario:' || scenario_id FROM sc),
+found AS (
+  SELECT detector, count(*) FILTER (WHERE hit AND label = 1) AS tp, count(*) FILTER (WHERE hit AND label = 0) AS fp
+  FROM detectors LEFT JOIN flagged USING (detector) LEFT JOIN labels USING (customer_id) GROUP BY detector
+),
+p AS (SELECT count(*) AS n FROM labels WHERE label = 1)
+SELECT detector, tp::BIGINT AS true_positives, fp::BIGINT AS false_positives, (n - tp)::BIGINT AS missed,
+  CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END::DOUBLE AS precision, CASE WHEN n > 0 THEN tp / n ELSE 0 END::DOUBLE AS recall
+FROM found, p"""

@@ -13,7 +13,7 @@ from txwatch.operators import resolve as RS
 from txwatch.operators import searches as S
 from txwatch.operators.profiles import risk_profiles as _profiles
 from txwatch.operators.profiles import windowed_risk_profiles
-from txwatch.operators.windows import trailing_days
+from txwatch.operators.windows import slice_ledger
 from txwatch.functions.ranking import global_rank
 from txwatch.policy import DEFAULT_POLICY, Policy
 from txwatch.sources.tables import read_csv, read_customers, read_ledger, read_table
@@ -77,14 +77,14 @@ def subject_dossier(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT
     return R.subject_dossier(resolved, ledger, _profiles(ledger, policy), customers)
 
 
-def investigation_report(spark: SparkSession, data_dir: str, days: int | None = None,
+def investigation_report(spark: SparkSession, data_dir: str, days: int | None = None, start_date=None, end_date=None,
                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per 'report' request: full-history summary, draft and the windowed evidence count."""
     ledger, customers = read_ledger(spark, data_dir), read_customers(spark, data_dir)
     requests = _requests(spark, data_dir).where(F.col("purpose") == "report")
     resolved = RS.resolve_ids(requests, customers, policy, REPORT_MATCHES)
     prof = R.with_master(_profiles(ledger, policy), customers).withColumn("narrative", R.narrative())
-    window = trailing_days(ledger, policy.default_window_days if days is None else days)
+    window = slice_ledger(ledger, days, start_date, end_date, policy.default_window_days)
     evidence = window.groupBy("customer_id").agg(F.count(F.lit(1)).alias("evidence_count"))
     out = (
         resolved.select("request_id", F.col("resolved_id").alias("customer_id"))
@@ -100,11 +100,11 @@ def investigation_report(spark: SparkSession, data_dir: str, days: int | None =
     )
 
 
-def portfolio_report(spark: SparkSession, data_dir: str, days: int | None = None,
+def portfolio_report(spark: SparkSession, data_dir: str, days: int | None = None, start_date=None, end_date=None,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """HIGH customers of the window, their count, and a draft for the top one."""
     ledger, customers = read_ledger(spark, data_dir), read_customers(spark, data_dir)
-    _, windowed = windowed_risk_profiles(ledger, policy, days)
+    _, windowed = windowed_risk_profiles(ledger, policy, days, start_date, end_date)
     high = windowed.where(F.col("risk_level") == "HIGH").select("customer_id", "composite_risk_score").persist()
     n_high = high.count()
     ranked = global_rank(high, S.by_composite())

@@ -129,6 +129,17 @@ def normalize_ibm(feed: DataFrame) -> DataFrame:
     return conform(with_ids, LEDGER_SCHEMA).drop("received_at")
 
 
+def wire_payments(feed: DataFrame) -> DataFrame:
+    """Who paid whom and when in the inter-bank feed, in ledger columns but without an id for each row."""
+    feed = normalise_headers(feed)
+    return feed.select(
+        F.col("from_account").alias("customer_id"),
+        F.col("to_account").alias("destination_account"),
+        _wire_timestamp(F.col("timestamp")).alias("timestamp"),
+        F.col("is_laundering").cast("int").alias("is_laundering"),
+    )
+
+
 def union_sources(frames: dict[str, DataFrame]) -> DataFrame:
     """Union-all of ledger-shaped frames by column name, tagged with their source."""
     out = None
