@@ -6,8 +6,6 @@ failed stage never costs more than that stage.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +49,14 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, and all without an id."""
-    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keeps one document of each group of near duplicates.
+
+    Documents are told apart by their rows, which ``docs``, a written table, gives in the same order each time. So neither repeated nor missing ids matter.
+    """
+    row = F.monotonically_increasing_id()
+    later = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    packed = docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return packed.join(later, "row", "left_anti").select("document.*")
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +81,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the ``documents`` table in ``sf_dir`` and returns the last one's result."""
-    folder = os.path.join(checkpoint_dir(spark) or tempfile.mkdtemp(prefix="corpus-"), f"corpus-{uuid.uuid4().hex}")
+    shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{shared.rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"

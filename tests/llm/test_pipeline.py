@@ -11,3 +11,21 @@ def test_texts_without_any_label_are_kept(spark):
     kept = corpus_pipeline.identify(spark, documents, "")
     assert kept.columns == documents.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_near_duplicates_are_dropped_by_row(spark, tmp_path):
+    # Made up: two rows share an id, one of them a copy of another document; two equal rows; copies without an id.
+    texts = {i: " ".join(f"{word}{i}" for word in "one two three four five six seven".split()) for i in range(5)}
+    rows = [(1, texts[1]), (8, texts[1]), (8, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[4]), (None, texts[4]), (9, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    assert sorted(r["text"] or "" for r in kept.collect()) == ["", *sorted(texts[i] for i in (1, 2, 3, 4))]
+
+
+def test_all_stages_run_on_whole_documents(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    mixed = corpus_pipeline.run(spark, small_dir)
+    assert set(documents.columns) <= set(mixed.columns)
+    assert mixed.join(documents, "doc_id", "left_anti").count() == 0
+    assert mixed.where("text is null or text = ''").count() == 0
+    assert mixed.select("source").distinct().count() == documents.select("source").distinct().count()

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from txwatch.llm.line_dedup import drop_repeated_lines
 from txwatch.llm.log_bilinear import LogBilinear, Unigrams, score_texts
 from txwatch.llm.mixing import mix_sources
 from txwatch.llm.personal_data import find_personal_data
-from txwatch.llm.pieces import load_pieces
+from txwatch.llm.pieces import Words, load_pieces
 from txwatch.llm.token_counts import count_tokens
 
 TEXT = "doc_id long, text string"
@@ -43,7 +44,7 @@ def test_lines_are_removed_after_their_first_occurrence(spark):
         1: ("a\nb\nc\nd\n\nown", 0),
         2: ("first\nlast", 4),
         3: ("a\nb\nother", 0),
-        4: ("z", 4),
+        4: ("z\nz\nz", 2),
         5: ("short", 0),
         6: ("", 1),
         7: (None, 0),
@@ -54,6 +55,59 @@ def test_lines_are_removed_after_their_first_occurrence(spark):
     assert drop_repeated_lines(spark.createDataFrame([], TEXT)).count() == 0
 
 
+def _without_repeats(texts: list[str]) -> list[str]:
+    """Three-line windows by brute force: later occurrences go, lines of first ones stay."""
+    lines = [text.split("\n") for text in texts]
+    windows = [(tuple(own[i : i + 3]), t, range(i, min(i + 3, len(own)))) for t, own in enumerate(lines) for i in range(max(1, len(own) - 2))]
+    times, first = Counter(w for w, _, _ in windows), {}
+    gone, stay = set(), set()
+    for window, text, places in windows:
+        kept = first.setdefault(window, (text, places)) == (text, places)
+        (stay if kept and times[window] > 1 else gone if not kept else set()).update((text, i) for i in places)
+    return ["\n".join(line for i, line in enumerate(own) if (t, i) not in gone - stay) for t, own in enumerate(lines)]
+
+
+def test_lines_equal_brute_force(spark):
+    draw = random.Random(5)
+    texts = ["\n".join(draw.choices("abc", k=draw.choice([1, 2, 3, 5, 9, 30]))) for _ in range(80)]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), TEXT)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == _without_repeats(texts)
+    alone = drop_repeated_lines(spark.createDataFrame([(1, "a\nb\na\nb\na")], TEXT)).first()
+    assert alone["text"] == "a\nb\na"
+
+
+def test_documents_without_an_id_are_drawn_each(spark):
+    rows = [(None, f"text {i}") for i in range(1_000)]
+    mixed = mix_sources(spark.createDataFrame(rows, TEXT).withColumn("source", F.lit("s")))
+    assert 850 < mixed.count() < 1_150
+    assert 550 < mixed.select("text").distinct().count() < 720  # 1 - 1/e of them
+
+
+def test_number_signs_are_no_letters(spark):
+    model = PieceModel(load_pieces())
+    model.fit({"x": ["some words"], "y": ["andere Worte"]})
+    found = identify_languages(spark.createDataFrame([(1, "½ ² ①"), (2, "½ a")], TEXT), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in found] == [True, False]
+
+
+def test_word_probabilities_sum_over_all_segmentations():
+    model = PieceModel(load_pieces())
+    model.fit({"x": ["internationalisation of nations"], "y": ["internationale Nationen"]})
+    pieces = sorted({p for p in load_pieces() if b" " not in p[1:]} | {bytes([b]) for b in range(256)})
+    for word in ("nations", "international", "ü"):
+        raw = f" {word}".encode()
+        for language in range(2):
+            chance = {p: model.chances[i, language] for i, p in enumerate(pieces)}
+            ways = [sum(math.prod(chance.get(raw[a:b], 0) for a, b in zip(cut, cut[1:])) for cut in _cuts(len(raw)))]
+            texts = pa.array([word], pa.large_string())
+            assert model.word_scores(Words(texts).spell(np.arange(1)))[0, language] == pytest.approx(math.log(ways[0]))
+
+
+def _cuts(size: int):
+    for inner in range(1 << (size - 1)):
+        yield [0, *(i + 1 for i in range(size - 1) if inner >> i & 1), size]
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     draw = random.Random(2)
     words = [f"b{i}" for i in range(30)]

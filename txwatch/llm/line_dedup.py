@@ -53,19 +53,22 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     Adds ``n_lines`` (lines that are not blank) and ``n_removed`` (those removed); input columns of
     these names are replaced, all others are kept. Lines end at a line feed and are compared exactly,
     blank ones left out. A text of one or two lines is one window, so only its whole copies go.
-    Occurrences are ordered by ``doc_id`` (nulls first), then by place in the text; a line repeated
-    on and on within one text is kept once. Null texts stay null, and a text may become empty. Rows
+    Occurrences are ordered by ``doc_id`` (nulls first), then by place in the text. All lines of a first occurrence stay, also
+    where a later one overlaps it, so every window of the corpus is left somewhere. Null texts stay null, and a text may become empty. Rows
     that agree in both ``doc_id`` and ``text`` count as one document and are treated alike.
     """
     keyed = documents.drop("n_lines", "n_removed").withColumn("row_key", F.xxhash64("doc_id", "text"))
     rows = materialize(keyed.select(F.col("doc_id").cast("long").alias("doc_id"), "row_key", "text").mapInArrow(_line_windows, "window long, doc_id long, row_key long, lines array<long>"))
     place = F.struct("doc_id", "row_key", F.col("lines")[0].alias("line"))
     first = rows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = rows.join(first, "window").where(~place.eqNullSafe(F.col("first")))
-    removed = later.select("row_key", F.explode("lines").alias("line")).distinct().groupBy("row_key").agg(F.collect_list("line").alias("removed"))
+    # Windows overlap: a line that also belongs to the first occurrence of another repeated window stays.
+    repeated = rows.join(first, "window").select("row_key", place.eqNullSafe(F.col("first")).alias("stays"), F.explode("lines").alias("line"))
+    later = repeated.groupBy("row_key", "line").agg(F.max("stays").alias("stays")).where("not stays")
+    removed = later.groupBy("row_key").agg(F.collect_list("line").alias("removed"))
     gone = F.coalesce("removed", F.array().cast("array<long>"))
     lines = F.split("text", "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(gone, i.cast("long"))), "\n")
+    left = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), gone)
+    kept = F.array_join(F.transform(left, lambda i: F.get(lines, i.cast("int"))), "\n")
     filled = F.size(F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     return keyed.join(removed, "row_key", "left").select(
         *[F.when(F.size(gone) > 0, kept).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in keyed.columns if c != "row_key"],

@@ -51,8 +51,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     it, all sources weigh the same. ``size`` is the expected total length of the result relative to
     that of the input. Adds ``copy``, numbered from 1 for each document; an input column of that name
     is replaced. A null ``source`` is a source of its own. Null and empty texts have no length and
-    are drawn at their source's rate; a source without any text keeps a rate of 1. Repeated rows are
-    drawn alike. The order of the rows is random, the same on every run.
+    are drawn at their source's rate; a source without any text keeps a rate of 1. The draw depends on ``doc_id`` and
+    ``text``, so documents without an id are drawn each on their own, and repeated rows alike. The order of the rows is random, the same on every run.
     """
     spark = documents.sparkSession
     documents = documents.drop("copy")
@@ -68,10 +68,10 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     rates = sizes.where("weight is not null").select(F.col("source").alias("rate_source"), rate.alias("rate"))
     if totals[0] <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    copies = _poisson(F.col("rate"), F.col("doc_id"), F.lit(seed))
+    copies = _poisson(F.col("rate"), F.col("doc_id"), F.col("text"), F.lit(seed))
     drawn = documents.join(rates, documents["source"].eqNullSafe(rates["rate_source"])).withColumn("copies", copies).where("copies > 0")
     repeated = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    order = F.xxhash64("doc_id", "copy", F.lit(seed), F.lit("order"))
+    order = F.xxhash64("doc_id", "text", "copy", F.lit(seed), F.lit("order"))
     return repeated.withColumn("random", order).repartition("random").sortWithinPartitions("random").select(*documents.columns, "copy")
 
 
