@@ -7,11 +7,11 @@ labelled texts by expectation maximisation, starting from equal ones.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
@@ -20,14 +20,12 @@ from txwatch.llm.pieces import Spelling, WordMemory, Words, load_pieces
 from txwatch.llm.word_arrays import chunks, prefix_sums, range_hashes
 
 SAMPLE_PER_LANGUAGE = 500  # distinct labelled texts, at most, that a language is learned from
-LONGEST_PIECE = 6  # bytes
 LONGEST_WORD = 64  # bytes; the probability of a longer run of text is that of its parts of this length
 ROUNDS = 4
 UNKNOWN = "und"
 _SLOT_BITS = 20
 _FLOOR = 1e-4  # least probability of a single byte
-_LETTER = re.compile(r"[^\W\d_]")
-HAS_LETTER = r"[\p{L}\p{Nl}\p{No}]"  # the same in the syntax of Spark's rlike
+HAS_LETTER = r"\p{L}"  # number signs such as ½ are no letters
 
 
 class PieceModel:
@@ -35,7 +33,9 @@ class PieceModel:
 
     def __init__(self, pieces: list[bytes]):
         single = [bytes([b]) for b in range(256)]
-        pieces = sorted({p for p in pieces if len(p) <= LONGEST_PIECE} | set(single))
+        # Words hold no space but the first, so runs of spaces can't occur in them.
+        pieces = sorted({p for p in pieces if b" " not in p[1:]} | set(single))
+        self.longest = max(map(len, pieces))
         sums = prefix_sums(np.frombuffer(b"".join(pieces), dtype=np.uint8))
         ends = np.cumsum([len(p) for p in pieces])
         hashes = range_hashes(sums, np.append(0, ends[:-1]), ends)
@@ -66,7 +66,7 @@ class PieceModel:
         for end in range(1, int(words.sizes[0]) + 1 if len(words.sizes) else 1):
             active = int(np.searchsorted(-words.sizes, -end, side="right"))
             stops = words.starts[:active] + end
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
+            for length in range(1, min(end, self.longest) + 1):
                 piece = self._piece(range_hashes(sums, stops - length, stops))
                 held = np.flatnonzero(piece < len(self.hashes) - 1)
                 if len(held):
@@ -129,7 +129,7 @@ class PieceModel:
             np.cumsum(self._memory.values(words)[places], axis=0, out=sums[1:])
             total = sums[bounds[1:]] - sums[bounds[:-1]]
             for text, row in zip(part.to_pylist(), total):
-                known = bool(self.languages) and _LETTER.search(text) is not None
+                known = bool(self.languages) and regex.search(HAS_LETTER, text) is not None
                 names.append(self.languages[int(row.argmax())] if known else UNKNOWN)
                 scores.append(1 / np.exp(row - row.max()).sum() if known else 0.0)
         return names, np.array(scores)
