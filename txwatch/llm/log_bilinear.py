@@ -2,9 +2,10 @@
 
 The model predicts a word from the two words before it (Mnih and Hinton, 2007). Every word seen at least ten times has
 vectors of its own, so their number grows with the corpus; the rarer words share theirs, and have their unigram
-probabilities among each other. Words of similar frequency form classes of equal weight, and a word's probability is that of
-its class times its own within the class (Goodman, 2001). With about as many classes as the root of the number of words,
-exact normalisation takes two small sums instead of one over all words. Every task trains on its own
+probabilities among each other. Words of similar frequency form classes of equal weight, and these fall into parts of equal
+weight. A word's probability is that of its class, times its part's within the class, times its own within the part (Morin and
+Bengio, 2005). With the cube root of the number of words as the number of branches, exact normalisation takes three small sums
+instead of one over all words. Every task trains on its own
 documents from the same start, against noise (Mnih and Teh, 2012), and the results are averaged.
 """
 
@@ -25,11 +26,11 @@ from txwatch.session import materialize
 
 LEAST = 10  # times that a word has to be seen to have vectors of its own
 WIDTH = 16
-NOISE = 64  # noise classes per batch, shared by its words
-NOISE_WORDS = 4  # noise words of the same class, for each word
-BATCH = 2_048
+NOISE = 32  # noise nodes per batch and level, shared by its words
+BATCH = 16_384
 RATE = 0.05
-BLOCK = 1 << 21  # numbers, about, that normalisation holds at once
+BLOCK = 1 << 16  # numbers, about, that normalisation holds at once: they fit the cache
+SCORED_BYTES = 1 << 22  # of text, about, whose words are sorted together for scoring
 ALPHA = 0.1  # added to every count
 END = 0x2545F4914F6CDD1D  # stands for the end of a text among word hashes
 
@@ -53,16 +54,39 @@ class Unigrams:
         """Each word's place among the frequent words, or -1."""
         if not len(self.hashes):
             return np.full(len(hashes), -1)
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        order, place = np.argsort(hashes), np.empty(len(hashes), dtype=np.int64)
+        place[order] = np.searchsorted(self.hashes, hashes[order])  # neighbours in order are neighbours in the cache
+        place = np.minimum(place, len(self.hashes) - 1)
         return np.where(self.hashes[place] == hashes, place, -1)
 
 
+class Level:
+    """One level of the tree of choices: its nodes are ranges of word numbers, in order.
+
+    ``node`` gives each word's node, ``children`` the first node below each node of the level above, and its end. ``chance`` is a
+    node's probability without a context, and ``row`` the place of the level's first vector.
+    """
+
+    def __init__(self, starts: np.ndarray, above: np.ndarray, chance: np.ndarray, row: int):
+        self.node = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(chance))))
+        self.children = np.append(self.node[above], len(starts))
+        self.chance = np.add.reduceat(chance, starts)
+        self.edges = np.cumsum(self.chance)
+        self.row = row
+
+    def drawn(self, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Different nodes drawn by their probability, and how often each was."""
+        places = np.sort(np.searchsorted(self.edges, draw.random(NOISE) * self.edges[-1], side="right"))
+        starts = changes(places)
+        return np.minimum(places[starts], len(self.chance) - 1), np.diff(np.append(starts, NOISE)).astype(np.float32)
+
+
 class LogBilinear:
     """Word probabilities given the two words before.
 
     Words are numbered from 1 by falling frequency; 0 is every word without vectors of its own, and ``outside`` stands before a
     text's first word. ``vectors`` has three parts: for what is predicted, for the last word and for the one before it.
-    Classes have their vectors after the words, from row ``outside + 1``.
+    The classes of both upper levels have their vectors after the words.
     """
 
     def __init__(self, unigrams: Unigrams):
@@ -74,87 +98,93 @@ class LogBilinear:
         self.chance /= self.chance.sum()
         self.outside = len(self.chance)
         middle = (np.cumsum(known) - known / 2) / max(known.sum(), 1e-12)
-        self.first = np.append(0, 1 + changes((middle * math.ceil(math.sqrt(len(known)))).astype(np.int64)))
-        self.sizes = np.diff(np.append(self.first, self.outside))
-        self.class_of = np.repeat(np.arange(len(self.first)), self.sizes)
-        self.class_chance = np.add.reduceat(self.chance, self.first)
-        self.within = self.chance / self.class_chance[self.class_of]
-        rows = self.outside + 1 + len(self.first)
+        branches = math.ceil(np.cbrt(len(known)))
+        part = (middle * branches**2).astype(np.int64)
+        classes, parts = (np.append(0, 1 + changes(p)) for p in (part // max(branches, 1), part))
+        self.levels = [
+            Level(classes, np.zeros(1, np.int64), self.chance, self.outside + 1),
+            Level(parts, classes, self.chance, self.outside + 1 + len(classes)),
+            Level(np.arange(self.outside), parts, self.chance, 0),
+        ]
+        rows = self.outside + 1 + len(classes) + len(parts)
         self.vectors = np.random.default_rng(1).standard_normal((3, rows, WIDTH), dtype=np.float32) * np.float32(0.1)
         self.moved = np.zeros((3, rows), dtype=np.float32)
 
     def _context(self, last: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return self.vectors[1, last] + self.vectors[2, second]
+        return self.vectors[1].take(last, axis=0) + self.vectors[2].take(second, axis=0)
 
     def _step(self, part: int, rows: np.ndarray, change: np.ndarray) -> None:
-        """Moves vectors by their summed changes; steps shrink with what a vector has moved already (Duchi et al., 2011)."""
-        order = np.argsort(rows, kind="stable")
-        starts = changes(rows[order])
-        if len(starts):
-            rows, change = rows[order[starts]], np.add.reduceat(change[order], starts, axis=0)
-            self.moved[part, rows] += (change * change).mean(axis=1)
-            self.vectors[part, rows] += np.float32(RATE) * change / np.sqrt(self.moved[part, rows] + np.float32(1e-12))[:, None]
+        """Moves vectors of different rows; steps shrink with what a vector has moved already (Duchi et al., 2011)."""
+        moved = self.moved[part, rows] + np.einsum("ij,ij->i", change, change) / np.float32(WIDTH)
+        self.moved[part, rows] = moved
+        self.vectors[part, rows] += change * (np.float32(RATE) / np.sqrt(moved + np.float32(1e-12)))[:, None]
 
     def train(self, last: np.ndarray, second: np.ndarray, target: np.ndarray, draw: np.random.Generator) -> None:
-        """One step of noise-contrastive estimation on a batch of words with their contexts."""
-        context, to_predict = self._context(last, second), self.vectors[0]
-        # Classes against classes drawn by frequency, whose logarithm thus cancels out.
-        group = self.class_of[target]
-        right_rows, noise_rows = self.outside + 1 + group, self.outside + 1 + draw.choice(len(self.first), NOISE, p=self.class_chance)
-        right, noise = to_predict[right_rows], to_predict[noise_rows]
-        up, down = _pull((context * right).sum(axis=1)), _push(context @ noise.T) / NOISE
-        to_context = up[:, None] * right + down @ noise
-        class_change = np.concatenate([up[:, None] * context, down.T @ context])
-        # Words against words drawn evenly from the same class.
-        several = np.flatnonzero(self.sizes[group] > 1)
-        word, group, own = target[several], group[several], context[several]
-        sizes = self.sizes[group][:, None]
-        other = self.first[group][:, None] + (draw.random((len(word), NOISE_WORDS)) * sizes).astype(np.int64)
-        right, noise = to_predict[word], to_predict[other]
-        up = _pull((own * right).sum(axis=1) + np.log(self.within[word] * sizes[:, 0]).astype(np.float32))
-        down = _push(np.einsum("ikj,ij->ik", noise, own) + np.log(self.within[other] * sizes).astype(np.float32)) / NOISE_WORDS
-        to_context[several] += up[:, None] * right + np.einsum("ik,ikj->ij", down, noise)
-        word_change = np.concatenate([up[:, None] * own, (down[:, :, None] * own[:, None, :]).reshape(-1, WIDTH)])
-        self._step(0, np.concatenate([right_rows, noise_rows]), class_change)
-        self._step(0, np.concatenate([word, other.ravel()]), word_change)
-        self._step(1, last, to_context)
-        self._step(2, second, to_context)
+        """One step of noise-contrastive estimation on a batch of words with their contexts.
+
+        Each level tells the words' nodes from nodes drawn by frequency, whose logarithm thus cancels out. The batch shares
+        its noise, so all comparisons with it are matrix products.
+        """
+        order = np.argsort(target)
+        last, second, target = last[order], second[order], target[order]
+        context = self._context(last, second)
+        to_context = np.zeros_like(context)
+        for level in self.levels:
+            node = level.node[target]  # in order, as the words are
+            starts, (drawn, times) = changes(node), level.drawn(draw)
+            right, noise = self.vectors[0].take(level.row + node, axis=0), self.vectors[0, level.row + drawn]
+            up = _pull(np.einsum("ij,ij->i", context, right))[:, None]
+            down = _push(context @ noise.T) * (times / np.float32(NOISE))
+            to_context += up * right
+            to_context += down @ noise
+            self._step(0, level.row + node[starts], np.add.reduceat(up * context, starts, axis=0))
+            self._step(0, level.row + drawn, down.T @ context)
+        for part, rows in ((1, last), (2, second)):
+            order = np.argsort(rows)
+            starts = changes(rows[order])
+            self._step(part, rows[order[starts]], np.add.reduceat(to_context.take(order, axis=0), starts, axis=0))
 
     def log10(self, last: np.ndarray, second: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Normalised log10 probabilities of the target words."""
-        context, group = self._context(last, second), self.class_of[target]
-        found = _log_shares(context, self.vectors[0, self.outside + 1 :], self.class_chance, group)
-        order = np.argsort(group, kind="stable")
-        starts = changes(group[order])
-        for start, end in zip(starts, np.append(starts[1:], len(order))):
-            number = group[order[start]]
-            if self.sizes[number] > 1:
-                rows, words = order[start:end], slice(self.first[number], self.first[number] + self.sizes[number])
-                found[rows] += _log_shares(context[rows], self.vectors[0, words], self.within[words], target[rows] - words.start)
-        return found / math.log(10)
+        order = np.argsort(target)
+        target = target[order]
+        context = self._context(last[order], second[order])
+        found, above = np.zeros(len(target)), np.zeros(len(target), dtype=np.int64)
+        for level in self.levels:
+            # Sorted words have the nodes of every level in order, so those with the same choice are neighbours.
+            node, starts = level.node[target], changes(above)
+            for start, end in zip(starts, np.append(starts[1:], len(target))):
+                first, stop = level.children[above[start]], level.children[above[start] + 1]
+                if stop - first > 1:
+                    vectors = self.vectors[0, level.row + first : level.row + stop]
+                    found[start:end] += _log_shares(context[start:end], vectors, level.chance[first:stop], node[start:end] - first)
+            above = node
+        result = np.empty(len(target))
+        result[order] = found / math.log(10)
+        return result
 
 
 def _pull(odds: np.ndarray) -> np.ndarray:
     """Gradient of log P(data | word) by the log odds of data against noise."""
-    return 1 / (1 + np.exp(np.clip(odds, -30, 30)))
+    return 1 / (1 + np.exp(np.minimum(odds, 30)))
 
 
 def _push(odds: np.ndarray) -> np.ndarray:
     """Gradient of log P(noise | word) by the log odds of data against noise."""
-    return -1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    return -1 / (1 + np.exp(np.minimum(-odds, 30)))
 
 
 def _log_shares(context: np.ndarray, vectors: np.ndarray, chance: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Log probability of one choice per context, where all choices have ``chance * exp(context . vector)``, normalised."""
-    found, weights = np.empty(len(context)), chance.astype(np.float32)
+    weights = (chance / chance.sum()).astype(np.float32)
+    found = np.log(weights)[target]
     step = max(1, BLOCK // len(vectors))
     for at in range(0, len(context), step):
-        energy = context[at : at + step] @ vectors.T
-        chosen = energy[np.arange(len(energy)), target[at : at + step]]
-        most = energy.max(axis=1)
-        energy -= most[:, None]
-        found[at : at + step] = chosen - most - np.log(np.exp(energy, out=energy) @ weights)
-    return found + np.log(chance)[target]
+        energy = vectors @ context[at : at + step].T
+        energy -= energy.max(axis=0)
+        chosen = energy[target[at : at + step], np.arange(energy.shape[1])]
+        found[at : at + step] += chosen - np.log(weights @ np.exp(energy, out=energy))
+    return found
 
 
 def _with_ends(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +246,8 @@ def _train(documents: DataFrame, unigrams: Unigrams) -> LogBilinear:
                     own.train(last[pick], second[pick], words[pick], draw)
                 seen[: own.outside] += np.bincount(words, minlength=own.outside)
                 seen[own.outside] += len(part)
-        seen[own.outside + 1 :] = np.add.reduceat(seen[: own.outside], own.first)
+        for level in own.levels[:-1]:
+            seen[level.row : level.row + len(level.chance)] = np.bincount(level.node, seen[: own.outside])
         rows = np.flatnonzero(seen)
         for at in range(0, len(rows), 10_000):
             some = rows[at : at + 10_000]
@@ -266,7 +297,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         log_chance = np.append(unigrams.log10(unigrams.counts), 0)
         log_other = math.log10(model.chance[0])
         for batch in batches:
-            for at, part in chunks(batch.column("text")):
+            for at, part in chunks(batch.column("text"), SCORED_BYTES):
                 hashes, bounds = _with_ends(part)
                 place = unigrams.find(hashes)
                 words = model.number_of[place]
