@@ -76,10 +76,11 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     leaves = nodes.alias("l").join(inner.alias("r"), same_tree & (F.col("l.message_id") == F.col("r.above")), "left_anti")
     paths = materialize(leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("distance")))
     jump, reach, most = inner, 1, nodes.count()
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while reach <= most and jump.limit(1).count():
         further = paths.alias("l").join(jump.alias("r"), same_tree & (F.col("l.message_id") == F.col("r.node")))
         further = further.select("l.tree_id", "l.leaf_id", F.col("r.above").alias("message_id"), (F.col("l.distance") + reach).alias("distance"))
-        paths = materialize(paths.union(further))
+        paths = materialize(paths.union(further).coalesce(partitions))  # a union has the partitions of both sides
         twice = jump.alias("l").join(jump.alias("r"), same_tree & (F.col("l.above") == F.col("r.node")))
         jump = materialize(twice.select("l.tree_id", "l.node", "r.above"))
         reach *= 2
