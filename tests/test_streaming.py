@@ -8,12 +8,17 @@ after the alert it completes.
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import shutil
 import tempfile
 
+import pytest
+
 from txwatch.operators.cashout import rapid_cashout_events
 from txwatch.operators.versions import dedupe_ledger_versions
 from txwatch.policy import DEFAULT_POLICY
 from txwatch.sources.tables import LEDGER_SCHEMA
+from txwatch.streaming import ledger_stream
 from txwatch.streaming.ledger_stream import LedgerStreamStore, ledger_feed, start
 
 T0 = dt.datetime(2026, 3, 1, 9, 0)
@@ -37,6 +42,34 @@ def test_correction_that_moves_a_row_to_another_day(spark):
     assert rows == [("M1", 11.0), ("M2", 20.0)]
 
 
+@pytest.mark.parametrize("stopped_at", ["current", "index"])
+def test_stop_while_days_are_replaced_loses_nothing(spark, monkeypatch, stopped_at):
+    # Made-up rows: both batches have rows of 1 March, and the stop comes when its old rows are gone already.
+    root = tempfile.mkdtemp(prefix="txwatch-stop-")
+    store = LedgerStreamStore(root=root, buckets=1, structuring_alerts=True)
+    first = [_row("S1", "S", 0, 9100.0, "Deposit", 1), _row("S2", "S", 10, 9200.0, "Deposit", 2)]
+    second = [_row("S3", "S", 20, 9300.0, "Deposit", 30), _row("S2", "S", 10, 9250.0, "Deposit", 31)]
+    store.process_batch(spark.createDataFrame(first, LEDGER_SCHEMA), 0)
+    publish = ledger_stream._publish
+
+    def stop(spark, staged, target, column):
+        if not target.endswith(stopped_at):
+            return publish(spark, staged, target, column)
+        for folder in glob.glob(f"{target}/{column}=*"):
+            shutil.rmtree(folder)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ledger_stream, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            store.process_batch(spark.createDataFrame(second, LEDGER_SCHEMA), 1)
+    store.process_batch(spark.createDataFrame(second, LEDGER_SCHEMA), 1)
+    rows = sorted((r["transaction_id"], r["amount"]) for r in store.current_versions(spark).collect())
+    assert rows == [("S1", 9100.0), ("S2", 9250.0), ("S3", 9300.0)]
+    assert spark.read.parquet(f"{root}/index").count() == 3
+    assert [r["band_count"] for r in store.current_structuring_alerts(spark).collect()] == [3]
+
+
 BATCHES = [
     [_row("A1", "A", 0, 9100.0, "Deposit", 1), _row("A2", "A", 30, 9200.0, "Payment", 2),
      _row("B1", "B", 0, 500.0, "Deposit", 1)],

@@ -22,7 +22,9 @@ streaming query reads the feed folder and hands each micro-batch to
    population quantiles) and replaces the tier table.
 
 Every write of a batch replaces that batch's own output, and the change set
-of a replayed batch is read back rather than recomputed, so a query that is
+of a replayed batch is read back rather than recomputed. Days and buckets are
+replaced from a complete staged copy; if a stop leaves only some of them in
+place, the replayed batch first puts the staged copy in place again. So a query that is
 stopped and restarted from its checkpoint neither loses nor repeats output.
 No state is dropped for lateness: a correction arriving at any time is
 merged. The current view of an alert log is the latest entry per key.
@@ -46,6 +48,8 @@ from txwatch.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 # Largest number of affected customers filtered by a literal id list.
 LITERAL_CUSTOMERS = 10000
+# The tables that batches replace in part, and the column whose partitions are replaced.
+PARTITION_COLUMNS = {"current": "_day", "index": "_bucket"}
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -125,7 +129,34 @@ class LedgerStreamStore:
         new.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    def _upsert(self, spark, winners: DataFrame) -> None:
+    def _replace(self, spark, rows: DataFrame, name: str, batch_id: int, order: tuple[str, ...] = ()) -> None:
+        """Replace the partitions of table ``name`` that ``rows`` holds.
+
+        The rows are staged first, because they are computed from the partitions being replaced, and
+        marked as complete before anything of the table changes.
+        """
+        column = PARTITION_COLUMNS[name]
+        staged = rows.hint("rebalance", F.col(column))  # splits a day that holds much of the batch
+        staged.sortWithinPartitions(column, *order).write.mode("overwrite").partitionBy(column).parquet(self.path(f"_staging/{name}"))
+        self._mark_staged(spark, name, batch_id)
+        _publish(spark, self.path(f"_staging/{name}"), self.path(name), column)
+
+    def _mark_staged(self, spark, name: str, batch_id: int | None) -> None:
+        marker = spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+        marker.write.mode("overwrite").parquet(self.path(f"_staging/{name}_complete"))
+
+    def _finish_replacements(self, spark, batch_id: int) -> None:
+        """Put the staged copies of an earlier try of this batch in place, all of them.
+
+        Their marks go afterwards, as the batch is about to stage anew.
+        """
+        for name, column in PARTITION_COLUMNS.items():
+            complete = _read(spark, self.path(f"_staging/{name}_complete"))
+            if complete is not None and not complete.where(F.col("batch_id") == batch_id).isEmpty():
+                _publish(spark, self.path(f"_staging/{name}"), self.path(name), column)
+                self._mark_staged(spark, name, None)
+
+    def _upsert(self, spark, winners: DataFrame, batch_id: int) -> None:
         """Rewrite the event days the winners leave or enter, then their index buckets."""
         days = [
             r["d"]
@@ -150,14 +181,13 @@ class LedgerStreamStore:
             for field in LEDGER_SCHEMA.fields:
                 holder = holder.withColumn(field.name, F.lit(None).cast(field.dataType))
             rows = rows.unionByName(holder.select(*LEDGER_COLUMNS, "_day"))
-        _replace_partitions(spark, rows, "_day", self.path("_staging/current"), self.path("current"),
-                            order=["customer_id", "timestamp"])
+        self._replace(spark, rows, "current", batch_id, order=("customer_id", "timestamp"))
         index = _read(spark, self.path("index"))
         entries = winners.select("transaction_id", "_day", "received_at", "_bucket")
         if index is not None:
             touched = [r["_bucket"] for r in winners.select("_bucket").distinct().collect()]
             entries = _max_merge(index.where(F.col("_bucket").isin(touched)).unionByName(entries))
-        _replace_partitions(spark, entries, "_bucket", self.path("_staging/index"), self.path("index"))
+        self._replace(spark, entries, "index", batch_id)
 
     # ----- alerts -------------------------------------------------------------
     def _affected_rows(self, spark, customers: DataFrame, lo, hi) -> DataFrame:
@@ -274,6 +304,7 @@ class LedgerStreamStore:
     # ----- the foreachBatch entry point ------------------------------------------
     def process_batch(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
+        self._finish_replacements(spark, batch_id)
         batch = _max_merge(batch_df.select(*LEDGER_COLUMNS)).select(
             *LEDGER_COLUMNS, F.to_date("timestamp").alias("_day"), self._bucket().alias("_bucket")
         )
@@ -282,7 +313,7 @@ class LedgerStreamStore:
             winners.unpersist()
             return
         changes = self._change_set(spark, winners, batch_id)
-        self._upsert(spark, winners)
+        self._upsert(spark, winners, batch_id)
         if self.cashout_alerts:
             self._cashout_alerts(spark, changes, batch_id)
         if self.structuring_alerts:
@@ -323,23 +354,10 @@ def _day_filter(days: list) -> F.Column:
     return cond
 
 
-def _replace_partitions(spark, rows: DataFrame, column: str, staging: str, target: str, order=None) -> None:
-    """Replace the ``column`` partitions of ``target`` that ``rows`` holds.
-
-    The rows are written to ``staging`` first, because they are computed
-    from the partitions being replaced.
-    """
-    staged = rows.repartition(column)
-    if order:
-        staged = staged.sortWithinPartitions(*order)
-    staged.write.mode("overwrite").partitionBy(column).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(target)
-    )
+def _publish(spark: SparkSession, staged: str, target: str, column: str) -> None:
+    """Replace the ``column`` partitions of ``target`` that ``staged`` holds; doing so twice changes nothing."""
+    rows = spark.read.parquet(staged)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(target)
 
 
 def _max_merge(df: DataFrame) -> DataFrame:
