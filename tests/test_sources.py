@@ -114,6 +114,13 @@ def test_layout_recognition_and_csv_ingest(spark, small_dir):
     assert {r["customer_id"] for r in wires} <= set(wire.iloc[:, 2]) and all(r["destination_account"] for r in wires[:5])
 
 
+def test_equal_rows_of_two_files_have_ids_of_their_own(spark, small_dir):
+    tables = {name: spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("mobile_money_feed", "bank_wire_feed")}
+    once, _ = feeds.ingest_tables(tables)
+    twice, skipped = feeds.ingest_tables({f"{name} {i}": df for name, df in tables.items() for i in (1, 2)})
+    assert not skipped and twice.count() == 2 * once.count() == twice.select("transaction_id").distinct().count()
+
+
 @pytest.mark.parametrize("fmt", ["csv", "json"])
 def test_export_round_trip(spark, small_dir, fmt):
     out = tempfile.mkdtemp(prefix=f"txwatch-{fmt}-")

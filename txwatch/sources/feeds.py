@@ -156,24 +156,20 @@ def ingest_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame | None, list[
     unified ledger (None if nothing was recognised) and ``(name, reason)``
     for each table that was skipped as unknown or empty.
     """
-    frames: dict[str, DataFrame] = {}
+    feeds: dict[str, DataFrame] = {}
     skipped = []
     for name, df in tables.items():
         layout = recognise_layout(df.columns)
         if layout is None:
             skipped.append((name, "unknown layout"))
-            continue
-        if df.limit(1).count() == 0:
+        elif df.isEmpty():
             skipped.append((name, "empty"))
-            continue
-        if layout == "mobile":
-            norm = normalize_paysim(df)
-        elif layout == "wire":
-            norm = normalize_ibm(df)
         else:
-            norm = conform(df, LEDGER_SCHEMA).drop("received_at")
-        frames.setdefault(layout, None)
-        frames[layout] = norm if frames[layout] is None else frames[layout].unionByName(norm)
+            # United before rows are numbered, so that equal rows of two files have ids of their own.
+            feed = conform(df, LEDGER_SCHEMA) if layout not in ("mobile", "wire") else normalise_headers(df)
+            feeds[layout] = feeds[layout].unionByName(feed, allowMissingColumns=True) if layout in feeds else feed
+    normalise = {"mobile": normalize_paysim, "wire": normalize_ibm}
+    frames = {layout: normalise[layout](feed) if layout in normalise else feed.drop("received_at") for layout, feed in feeds.items()}
     if not frames:
         return None, skipped
     return union_sources(frames), skipped
