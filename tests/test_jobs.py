@@ -92,3 +92,14 @@ def test_ledger_without_a_standard_column_is_refused(spark, tmp_path):
     spark.createDataFrame([("T1", "C1")], "transaction_id string, customer_id string").write.parquet(str(tmp_path / "txn_ledger.parquet"))
     with pytest.raises(LedgerSchemaError):
         run_scoring(spark, str(tmp_path), TableStore(spark, str(tmp_path / "store")))
+
+
+def test_long_histories_are_joined_in_blocks(spark, small_dir, monkeypatch):
+    from txwatch.operators import reports
+    from txwatch.plans import reporting
+
+    whole = sorted(map(str, reporting.subject_dossier(spark, small_dir).collect()))
+    monkeypatch.setattr(reports, "HISTORY_BLOCK", 3)
+    parted = reporting.subject_dossier(spark, small_dir)
+    assert "_block" in parted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, parted.collect())) == whole
