@@ -60,3 +60,9 @@ def test_search_ranks_are_not_single_partition_windows(spark, small_dir):
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
             assert any("_pid" in above for above in lines[max(0, i - 3) : i])
+
+
+def test_distinct_counterparties_do_not_multiply_the_partial_sums(spark, small_dir):
+    plan = _plan(customer_features(read_ledger(spark, small_dir), DEFAULT_POLICY))
+    grouped = [line for line in plan.split("\n") if "keys=[customer_id" in line and "destination_account" in line.split("functions=")[0]]
+    assert grouped and all("functions=[]" in line for line in grouped)
