@@ -103,3 +103,12 @@ def test_long_histories_are_joined_in_blocks(spark, small_dir, monkeypatch):
     parted = reporting.subject_dossier(spark, small_dir)
     assert "_block" in parted._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(str, parted.collect())) == whole
+
+
+def test_exported_csv_files_have_bounded_length(spark, small_dir, tmp_path, monkeypatch):
+    from txwatch.plans import reporting
+
+    monkeypatch.setattr(reporting, "CSV_FILE_ROWS", 50)
+    counts = {r["table_name"]: r["rows_written"] for r in reporting.export_csv(spark, small_dir, str(tmp_path / "out")).collect()}
+    lengths = [len(f.read_text().splitlines()) - 1 for f in (tmp_path / "out" / "annotate_transactions").glob("*.csv")]
+    assert sum(lengths) == counts["annotate_transactions"] > 50 and max(lengths) <= 50

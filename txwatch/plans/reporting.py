@@ -19,6 +19,7 @@ from txwatch.policy import DEFAULT_POLICY, Policy
 from txwatch.sources.tables import read_csv, read_customers, read_ledger, read_table
 
 REPORT_MATCHES = ("exact", "padded")
+CSV_FILE_ROWS = 200_000  # a CSV file with line breaks in its values can't be split, so one task reads it whole
 
 
 def _requests(spark, data_dir):
@@ -186,6 +187,7 @@ def _export(spark: SparkSession, data_dir: str, fmt: str, output_dir: str | None
             (
                 df.write.mode("overwrite")
                 .option("header", True)
+                .option("maxRecordsPerFile", CSV_FILE_ROWS)
                 .option("nullValue", "")
                 .option("emptyValue", "")
                 .option("escape", '"')
