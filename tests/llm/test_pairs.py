@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from txwatch.llm import ngram_join
@@ -76,6 +77,16 @@ def test_signatures_of_linked_sets_meet():
             assert np.intersect1d(ngram_join.signatures(first, known), ngram_join.signatures(second, known)).size
 
 
+def test_frequent_shingles_are_counted_in_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COUNTED_DOCUMENTS", 100)
+    monkeypatch.setattr(ngram_join, "FREQUENT_SHARE", 0.02)
+    # Of 1,000 made-up texts, 20 hold one passage, 9 another, and all of them words of their own.
+    passages = {i: "all rights reserved by us" for i in range(0, 1_000, 50)} | {i: "seen in a few only" for i in range(1, 900, 100)}
+    texts = [(f"{passages.get(i, '')} {i}a {i}b {i}c {i}d {i}e",) for i in range(1_000)]
+    found = ngram_join._frequent_shingles(spark.createDataFrame(texts, "text string"), len(texts))
+    assert found.tolist() == next(ngram_join.shingle_sets(pa.array(["all rights reserved by us"]))).tolist()
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 8)).astype(np.float32).astype(float)
