@@ -87,6 +87,11 @@ def test_frequent_shingles_are_counted_in_all_documents(spark, monkeypatch):
     assert found.tolist() == next(ngram_join.shingle_sets(pa.array(["all rights reserved by us"]))).tolist()
 
 
+def test_packed_numbers_keep_their_low_bytes():
+    numbers = np.array([0, 1, 255, 256, (1 << 40) - 1, (1 << 40) + 7, (1 << 64) - 1], dtype=np.uint64)
+    assert ngram_join._unpacked(ngram_join._packed(numbers)).tolist() == [n % (1 << 40) for n in numbers.tolist()]
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 8)).astype(np.float32).astype(float)
