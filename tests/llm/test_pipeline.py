@@ -22,6 +22,22 @@ def test_near_duplicates_are_dropped_by_row(spark, tmp_path):
     assert sorted(r["text"] or "" for r in kept.collect()) == ["", *sorted(texts[i] for i in (1, 2, 3, 4))]
 
 
+def test_only_possible_near_duplicates_are_shuffled(spark, tmp_path):
+    # Made up: two copies among a hundred texts.
+    rows = [(i, " ".join(f"{word}{max(i, 1)}" for word in "one two three four five six seven".split())) for i in range(100)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert kept.count() == 99
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    anti = plan[plan.index("Join LeftAnti") :]
+    assert "_bits" in anti
+
+
 def test_all_stages_run_on_whole_documents(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     mixed = corpus_pipeline.run(spark, small_dir)

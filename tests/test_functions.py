@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txwatch.functions import quantiles
+from txwatch.functions.membership import mark_possible
 from txwatch.functions.quantiles import exact_quantiles, frequency_quantiles, kth_smallest
 from txwatch.functions.ranking import global_rank, top_k
 from txwatch.operators.cashout import mark_rapid_cashouts
@@ -115,3 +116,13 @@ def test_approximate_counts_are_close(spark, medium_dir):
     exact_customers = ledger.select("customer_id").distinct().count()
     est = approx_ledger_summary(ledger).first()["approx_unique_customers"]
     assert abs(est - exact_customers) <= 0.02 * exact_customers
+
+
+def test_mark_possible_keeps_all_keys_and_few_others(spark):
+    keys = spark.range(0, 40_000, 4).withColumnRenamed("id", "key")
+    rows = spark.range(40_000).selectExpr("id as key", "id as `a.b`").union(spark.sql("select cast(null as long), 1L"))
+    marked = mark_possible(rows, keys.selectExpr("key"), "key")
+    assert marked.columns == ["key", "a.b", "possible"] and marked.count() == 40_001
+    assert marked.where("possible and key % 4 = 0").count() == 10_000
+    assert marked.where("possible").count() < 10_100
+    assert mark_possible(rows, keys.where("false"), "key").where("possible").count() == 0
