@@ -13,6 +13,7 @@ from txwatch.functions import quantiles
 from txwatch.functions.membership import mark_possible
 from txwatch.functions.quantiles import exact_quantiles, frequency_quantiles, kth_smallest
 from txwatch.functions.ranking import global_rank, top_k
+from txwatch.operators import cashout
 from txwatch.operators.cashout import mark_rapid_cashouts
 from txwatch.policy import Policy
 from txwatch.sources.tables import LEDGER_SCHEMA
@@ -101,6 +102,16 @@ def test_sliced_predecessor_search_matches_brute_force(spark, slice_hours):
     assert got == _brute_force_events(rows)
 
 
+def test_large_histories_are_sorted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(cashout, "SORTED_ROWS", 20)
+    start = dt.datetime(2026, 1, 1)
+    rows = [(f"T{i:04d}", f"C{i % 7}", start + dt.timedelta(minutes=i), 1.0, ("Wire", "Withdrawal")[i // 7 % 2], "Online", "ACC", "US", 0, start) for i in range(2000)]
+    df = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    marked = mark_rapid_cashouts(df, Policy(), df.count())
+    assert marked.select(F.spark_partition_id()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r["transaction_id"] for r in marked.where("cashout_event = 1").collect()} == _brute_force_events(rows)
+
+
 def test_approximate_counts_are_close(spark, medium_dir):
     from txwatch.operators.features import distinct_counterparties
     from txwatch.operators.ledger_views import approx_distinct_counterparties, approx_ledger_summary
