@@ -53,6 +53,14 @@ def test_mode_switch(spark, positives, mode):
     assert scores.between(0, 100).all() and len(scores) == 80
 
 
+def test_random_forest_trains_in_few_partitions(spark, monkeypatch):
+    train = _features(spark).withColumn("label", (F.substring("customer_id", 5, 1) == "0").cast("int")).repartition(40)
+    seen, fit = [], M.Pipeline.fit
+    monkeypatch.setattr(M.Pipeline, "fit", lambda self, data: seen.append(data.rdd.getNumPartitions()) or fit(self, data))
+    M.train_random_forest(train, M.ModelParams(fallback_trees=5))
+    assert seen == [1]
+
+
 def test_no_model_scores_fifty(spark):
     f = _features(spark, n=10)
     assert set(M.hybrid_ml_score(None, f).toPandas()["ml_score"]) == {50.0}
