@@ -42,6 +42,26 @@ def test_correction_that_moves_a_row_to_another_day(spark):
     assert rows == [("M1", 11.0), ("M2", 20.0)]
 
 
+def test_batch_rewrites_only_index_buckets_of_its_transactions(spark, monkeypatch):
+    # Made-up rows: two months of arrivals, then one correction of the second month.
+    month = 31 * 24 * 60
+    store = LedgerStreamStore(root=tempfile.mkdtemp(prefix="txwatch-index-"), buckets=1)
+    written, publish = [], ledger_stream._publish
+
+    def count(spark, staged, target, column):
+        if target.endswith("index"):
+            written.append(spark.read.parquet(staged).count())
+        publish(spark, staged, target, column)
+
+    monkeypatch.setattr(ledger_stream, "_publish", count)
+    old = [_row(f"I{i}", "I", i, 10.0, "Deposit", i) for i in range(5)]
+    new = [_row(f"J{i}", "I", month + i, 10.0, "Deposit", month + i) for i in range(2)]
+    for i, batch in enumerate([old, new, [_row("J1", "I", month, 11.0, "Deposit", 2 * month)]]):
+        store.process_batch(spark.createDataFrame(batch, LEDGER_SCHEMA), i)
+    assert written == [5, 2, 2]
+    assert sorted(r["amount"] for r in store.current_versions(spark).collect()) == [10.0] * 6 + [11.0]
+
+
 @pytest.mark.parametrize("stopped_at", ["current", "index"])
 def test_stop_while_days_are_replaced_loses_nothing(spark, monkeypatch, stopped_at):
     # Made-up rows: both batches have rows of 1 March, and the stop comes when its old rows are gone already.

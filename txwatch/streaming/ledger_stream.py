@@ -6,8 +6,9 @@ streaming query reads the feed folder and hands each micro-batch to
 ``LedgerStreamStore.process_batch`` (``foreachBatch``), which
 
 1. keeps the batch rows that are at least as new as the stored version of
-   their transaction (a transaction-id index, bucketed by hash, holds the
-   latest received_at and event day of every transaction);
+   their transaction (a transaction-id index holds the latest received_at
+   and event day of every transaction, in buckets by the month of its first
+   arrival and the hash of its id, so that a batch rewrites few of them);
 2. records the batch's change set (new versions and the versions they
    replace) under ``changes/batch_id=N``;
 3. upserts the current-version table, which is partitioned by event day:
@@ -40,6 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.expressions import money_sum, ntz
+from txwatch.functions.membership import mark_possible
 from txwatch.operators.cashout import mark_rapid_cashouts
 from txwatch.operators.profiles import risk_profiles
 from txwatch.policy import DEFAULT_POLICY, Policy
@@ -83,7 +85,9 @@ class LedgerStreamStore:
 
     # ----- current versions -------------------------------------------------
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col("transaction_id")), F.lit(self.buckets)).cast("int")
+        """The index bucket of a new transaction: ``buckets`` of them per month of arrival."""
+        month = F.coalesce(F.year("received_at") * 12 + F.month("received_at"), F.lit(0))
+        return (month * self.buckets + F.pmod(F.xxhash64(F.col("transaction_id")), F.lit(self.buckets))).cast("int")
 
     def current_versions(self, spark: SparkSession) -> DataFrame | None:
         df = _read(spark, self.path("current"))
@@ -97,16 +101,18 @@ class LedgerStreamStore:
         index = _read(spark, self.path("index"))
         if index is None:
             return batch.withColumn("_old_day", F.lit(None).cast("date")).withColumn("_known", F.lit(False))
-        touched = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
-        prior = index.where(F.col("_bucket").isin(touched)).select(
-            "transaction_id", F.col("_day").alias("_old_day"), F.col("received_at").alias("_old_r")
+        # Most of the index has nothing to do with the batch and is left out of the join's shuffle.
+        stored = index.select(
+            "transaction_id", F.col("_day").alias("_old_day"), F.col("received_at").alias("_old_r"), F.col("_bucket").alias("_old_bucket")
         )
+        prior = mark_possible(stored, batch.select("transaction_id"), "transaction_id").where("possible").drop("possible")
         joined = batch.join(prior, "transaction_id", "left")
         # ">=" keeps a replayed batch's rows, so replaying it repeats the same writes.
         return (
             joined.where(F.col("_old_r").isNull() | (F.col("received_at") >= F.col("_old_r")))
             .withColumn("_known", F.col("_old_r").isNotNull())
-            .drop("_old_r")
+            .withColumn("_bucket", F.coalesce("_old_bucket", "_bucket"))
+            .drop("_old_r", "_old_bucket")
         )
 
     def _change_set(self, spark, winners: DataFrame, batch_id: int) -> DataFrame:
