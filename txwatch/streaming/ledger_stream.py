@@ -143,7 +143,8 @@ class LedgerStreamStore:
         """
         column = PARTITION_COLUMNS[name]
         staged = rows.hint("rebalance", F.col(column))  # splits a day that holds much of the batch
-        staged.sortWithinPartitions(column, *order).write.mode("overwrite").partitionBy(column).parquet(self.path(f"_staging/{name}"))
+        ordered = staged.sortWithinPartitions(column, *order)
+        ordered.write.mode("overwrite").partitionBy(column).parquet(self.path(f"_staging/{name}"), compression="zstd")
         self._mark_staged(spark, name, batch_id)
         _publish(spark, self.path(f"_staging/{name}"), self.path(name), column)
 
@@ -363,16 +364,14 @@ def _day_filter(days: list) -> F.Column:
 def _publish(spark: SparkSession, staged: str, target: str, column: str) -> None:
     """Replace the ``column`` partitions of ``target`` that ``staged`` holds; doing so twice changes nothing."""
     rows = spark.read.parquet(staged)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(target)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(target, compression="zstd")
 
 
 def _max_merge(df: DataFrame) -> DataFrame:
     """Keep the row with the latest received_at per transaction_id (idempotent)."""
-    others = [c for c in df.columns if c != "transaction_id"]
-    picked = df.groupBy("transaction_id").agg(
-        F.max(F.struct(F.col("received_at").alias("_r"), *[F.col(c) for c in others])).alias("_v")
-    )
-    return picked.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in others])
+    others = ["received_at", *[c for c in df.columns if c not in ("transaction_id", "received_at")]]
+    picked = df.groupBy("transaction_id").agg(F.max(F.struct(*others)).alias("_v"))
+    return picked.select(*["transaction_id" if c == "transaction_id" else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
 def ledger_feed(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
